@@ -20,7 +20,7 @@ from deedflow.functions.literals import (
     LIST_OF_NESTED_MAPS, LIST_OF_STRING_MAPS, STRING_LIST, STRING_MAP, decode, python_literal_as_json, repair_number,
 )
 from deedflow.functions.text import strip_ws
-from deedflow.operators.keyed import checked_broadcast, first_per_key
+from deedflow.operators.keyed import first_per_key
 
 # Labels that never count as a bedroom class: a match on them is retried without them.
 SKIP_LABELS = ["UNDEFINED FLATS", "SHOP", "OFFICE", "OTHERS"]
@@ -65,7 +65,7 @@ def canonical_labels(labels: DataFrame, keywords: DataFrame) -> DataFrame:
     """Canonical bedroom label of each distinct listed label (keyword table column ``bhk``)."""
     distinct = labels.select("label").distinct()
     k = F.upper(strip_ws(F.col("label")))
-    kw = checked_broadcast(keyword_table(keywords, "bhk"))
+    kw = keyword_table(keywords, "bhk")
     joined = distinct.withColumn("_k", k).join(kw, F.col("_k") == F.col("keyword"), "left")
     canonical = (F.when(F.col("_k").isin(*EMPTY_LABELS), F.lit("OTHERS"))
                  .when(F.col("_k").isin(*SKIP_LABELS), F.col("_k"))
@@ -127,7 +127,7 @@ def explode_inventory(projects: DataFrame) -> DataFrame:
 def bhk_area_percentiles(projects: DataFrame, keywords: DataFrame) -> DataFrame:
     """Registry-wide p10 and p90 (linear, rounded to 2) of 1, 2 and 3 bedroom unit areas."""
     inv = explode_inventory(projects).withColumn("_k", F.upper(F.regexp_replace("label", r"\s", "")))
-    kw = checked_broadcast(keyword_table(keywords, "final_bhk", strip_all_spaces=True))
+    kw = keyword_table(keywords, "final_bhk", strip_all_spaces=True)
     mapped = inv.join(kw, F.col("_k") == F.col("keyword"), "left").withColumn(
         "label", F.coalesce(F.col("target"), F.lit(UNMAPPED_PERCENTILE_LABEL)))
     decimal = F.regexp_like(F.col("area_text"), F.lit(r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"))
@@ -179,7 +179,7 @@ def assign_bedroom_class(sales: DataFrame, projects: DataFrame, keywords: DataFr
         "candidates", lambda c: F.struct(c["label"], c["area"]))))).otherwise(F.lit(0)).cast("bigint"))
     joined = joined.withColumn("candidates", F.when(F.col("bhk_target"), F.col("candidates")))
     joined = match_bhk(joined, area_col, max_diff)
-    edges = checked_broadcast(bhk_band_edges(bhk_area_percentiles(projects, keywords)), 1)
+    edges = F.broadcast(bhk_band_edges(bhk_area_percentiles(projects, keywords)))
     joined = joined.crossJoin(edges)
     band = F.when((F.col(bucket_col) == "Flat") & F.col("bhk_matched").isNull(),
                   band_for(F.col(area_col), F.col("e1"), F.col("e2"), F.col("e3"), F.col("e4")))

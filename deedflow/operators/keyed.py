@@ -6,9 +6,9 @@ one popular project holding a large share of rows) is reduced inside each task b
 shuffle, and only one row per key and task crosses the network.  A window would instead send
 every row of the hot key to one task and sort it there.
 
-Lookup tables are broadcast only after their row count has been checked against a bound; a
-larger table is joined by an ordinary shuffle join, and adaptive execution may still pick a
-broadcast at run time when the shuffled side turns out small.
+Lookup tables are broadcast only when their size is known to be under a bound: the planner's
+size estimate against ``spark.sql.autoBroadcastJoinThreshold``, re-checked by adaptive
+execution on the real size at run time.  A larger table is joined by a shuffle join.
 """
 
 from __future__ import annotations
@@ -42,19 +42,24 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: str | Column, *, la
 
 
 def checked_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``dim`` marked for broadcast when it holds at most ``limit`` rows, else unchanged."""
-    n = dim.count()
+    """``dim`` marked for broadcast when a count shows at most ``limit`` rows, else unchanged.
+
+    Used only for tables derived at run time whose size the planner cannot estimate well; plain
+    lookup tables go through :func:`lookup`, where the planner's size check decides.
+    """
+    n = dim.limit(limit + 1).count()
     return F.broadcast(dim) if n <= limit else dim
 
 
-def lookup(df: DataFrame, dim: DataFrame, on: Sequence[tuple[str, str]], *, limit: int = BROADCAST_ROW_LIMIT,
-           null_safe: bool = False) -> DataFrame:
+def lookup(df: DataFrame, dim: DataFrame, on: Sequence[tuple[str, str]], *, null_safe: bool = False) -> DataFrame:
     """Left join ``df`` to a lookup ``dim`` that has one row per key; the row count is unchanged.
 
     ``on`` pairs a column of ``df`` with a column of ``dim``.  The key columns of ``dim`` are
-    dropped from the result.
+    dropped from the result.  No broadcast is forced: the planner broadcasts ``dim`` when its
+    estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` and adaptive execution
+    re-checks the real size at run time; a larger table is joined by a shuffle join.
     """
-    right = checked_broadcast(dim, limit).alias("_dim")
+    right = dim.alias("_dim")
     left = df.alias("_l")
     conds = [(F.col(f"_l.{a}").eqNullSafe(F.col(f"_dim.{b}")) if null_safe else F.col(f"_l.{a}") == F.col(f"_dim.{b}"))
              for a, b in on]
