@@ -73,7 +73,8 @@ def area_phrase(searchable: Column, keyword: str) -> Column:
     head = rf"^{NUMBER} ?({unit})"
     from_fwd = F.when(fwd != "", _tidy(F.regexp_extract(fwd, tail, 1), F.regexp_extract(fwd, tail, 2)))
     from_bwd = F.when(bwd != "", _tidy(F.regexp_extract(bwd, head, 1), F.regexp_extract(bwd, head, 2)))
-    return F.coalesce(from_fwd, from_bwd)
+    # Both directions contain the keyword, so text without it skips the two number scans.
+    return F.when(F.regexp_like(searchable, F.lit(kw)), F.coalesce(from_fwd, from_bwd))
 
 
 def area_phrases(text: Column | str) -> dict[str, Column]:

@@ -53,9 +53,12 @@ def floor_phrase(text: Column, words: list[str] | None = None, context: int = FL
     """
     words = words or FLOOR_WORDS
     cleaned = collapse_ws(F.regexp_replace(text, "['\"]", ""))
-    before = rf"(?s).{{{context}}}{regex_or(words)}"
+    # The word is searched first and its context read by a look-behind, so the engine tries the
+    # word list at each position instead of consuming ``context`` characters before every try.
+    word_after_context = rf"(?s)(?<=(.{{{context}}})){regex_or(words)}"
     after = rf"(?s)माळा.{{{context}}}"
-    phrase = F.regexp_substr(cleaned, F.lit(before))
+    word = F.regexp_extract(cleaned, word_after_context, 0)
+    phrase = F.when(word != "", F.concat(F.regexp_extract(cleaned, word_after_context, 1), word))
     return F.when(phrase.contains("माळा"), F.regexp_substr(cleaned, F.lit(after))).otherwise(phrase)
 
 

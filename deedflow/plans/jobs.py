@@ -31,7 +31,7 @@ from deedflow.plans.prepare import category_counts as counts_by_category
 from deedflow.plans.prepare import prepare_report, write_by_category
 from deedflow.plans.transactions import DeedRun
 from deedflow.session import work_path
-from deedflow.sources.tables import header_mapping, load_raw_deeds, read_table
+from deedflow.sources.tables import header_mapping, load_raw_deeds, read_deeds, read_table
 
 DEFAULT_MODEL = "extraction-model"
 
@@ -41,7 +41,7 @@ PREPARED_COLUMNS = ["row_seq", "docno", "docname", "registrationdate", "dateofex
 
 
 def _deeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "deeds")
+    return read_deeds(spark, data_dir)
 
 
 def _titled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -488,7 +488,7 @@ def sales_by_village_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     def t(name: str) -> DataFrame:
         return read_table(spark, data_dir, name)
 
-    d = dd.dedupe_deeds(dd.title_case_description(load_raw_deeds(t("deeds"))))
+    d = dd.dedupe_deeds(dd.title_case_description(load_raw_deeds(_deeds(spark, data_dir))))
     d = dd.categorise_deeds(d, t("deed_types")).where(F.col("property_category") == "Sale")
     d = dd.map_villages(d, t("village_directory"))
     d = net_area(desc.add_area_texts(d))

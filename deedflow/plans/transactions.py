@@ -26,7 +26,8 @@ from deedflow.operators.sales import (
 from deedflow.plans.extract import extract_attributes
 from deedflow.plans.prepare import prepare_deeds
 from deedflow.schemas import TABLES
-from deedflow.sources.tables import read_table
+from deedflow.session import work_path
+from deedflow.sources.tables import read_table, spread_narrow_scan
 
 
 def reviews_per_deed(corrections: DataFrame, prefix: str = "review_") -> DataFrame:
@@ -41,8 +42,10 @@ class DeedRun:
     """The input tables of one run and the frames derived from them."""
 
     def __init__(self, spark: SparkSession, data_dir: str, *, registration_mdy: bool = True,
-                 execution_mdy: bool = True, max_diff: float = 5.0, tables: dict[str, str] | None = None):
+                 execution_mdy: bool = True, max_diff: float = 5.0, tables: dict[str, str] | None = None,
+                 stage_tables: bool = True):
         self.spark = spark
+        self.stage_tables = stage_tables
         self.tables = dict(tables or {})
         self.data_dir = data_dir
         self.registration_mdy = registration_mdy
@@ -52,14 +55,30 @@ class DeedRun:
     def table(self, name: str) -> DataFrame:
         """An input table; ``tables`` may point a name at a stored copy (e.g. a growing cache)."""
         if name in self.tables:
-            return self.spark.read.parquet(self.tables[name]).select(*TABLES[name].fieldNames())
-        return read_table(self.spark, self.data_dir, name)
+            df = self.spark.read.parquet(self.tables[name]).select(*TABLES[name].fieldNames())
+        else:
+            df = read_table(self.spark, self.data_dir, name)
+        return spread_narrow_scan(df) if name == "deeds" else df
+
+    def _stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a stage's output under the shared work folder and continue from the stored table.
+
+        This is where the source pipeline stored its stage files.  Later steps read the
+        columns they need from the stored table instead of re-running the text rules in every
+        branch, and a lost executor costs only the current stage, not the whole lineage.
+        """
+        if not self.stage_tables:
+            return df
+        path = work_path(self.spark, "stages", name, unique=True)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     # -- stage one and two ---------------------------------------------------------------
     @cached_property
     def prepared(self) -> DataFrame:
-        return prepare_deeds(self.table("deeds"), self.table("deed_types"), self.table("village_directory"),
-                             self.registration_mdy, self.execution_mdy)
+        return self._stage("prepared", prepare_deeds(
+            self.table("deeds"), self.table("deed_types"), self.table("village_directory"),
+            self.registration_mdy, self.execution_mdy))
 
     @cached_property
     def extracted(self) -> DataFrame:
@@ -79,7 +98,8 @@ class DeedRun:
             "property_type_raw": F.coalesce(F.col("review_property_type_raw"), F.col("property_type")),
         })
         d = net_carpet_area(d, review_col="review_net_carpet_area_sqmt")
-        return map_floor_words(d, self.table("floor_words"), label_col="floor_label", out_col="floor_mapped")
+        d = map_floor_words(d, self.table("floor_words"), label_col="floor_label", out_col="floor_mapped")
+        return self._stage("reshaped", d)
 
     @cached_property
     def sales_deduped(self) -> DataFrame:

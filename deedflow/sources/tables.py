@@ -43,6 +43,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread_narrow_scan(df: DataFrame, key: str = "row_seq") -> DataFrame:
+    """Hash-partition ``df`` on ``key`` when its scan yields fewer partitions than the cluster has cores.
+
+    The per-row text rules run in the scan's stage, before the first shuffle.  A small export
+    stored as a few row groups would run them in a few tasks; spreading it first uses every
+    core.  A large input already has many file splits and is left alone, so this adds no
+    shuffle at scale.  Hashing a key (not round-robin) keeps a retried task's rows the same.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
+def read_deeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw deed export, spread over the cluster when its scan is narrow."""
+    return spread_narrow_scan(read_table(spark, data_dir, "deeds"))
+
+
 def load_raw_deeds(deeds: DataFrame) -> DataFrame:
     """Validate a raw export and drop rows that cannot be used.
 
