@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.operators.description import add_area_texts, add_block
-from deedflow.operators.replies import latest_model_replies, parse_model_replies
+from deedflow.operators.replies import (
+    call_model, latest_model_replies, parse_model_replies, pending_requests, replies_for_deeds,
+)
+from deedflow.session import work_path
 
 REVIEW_COLUMNS = ["row_seq", "property_category", "project_name_en", "block_no", "carpet_area", "buildup_area",
                   "saleable_area", "terrace_area", "balcony_area", "other_area", "carpet_area_sqmt",
@@ -37,3 +40,71 @@ def extract_attributes(prepared: DataFrame, reply_store: DataFrame) -> DataFrame
 def write_review_table(extracted: DataFrame, path: str) -> None:
     """Write the fields reviewers check, one row per deed, replacing earlier output."""
     extracted.select(*REVIEW_COLUMNS, "propertydescription").write.mode("overwrite").parquet(path)
+
+
+class ReplyStore:
+    """Append-only store of model replies, kept in generations under one folder.
+
+    Every run appends attempts (with status) to the current generation.  A restart opens a new,
+    empty generation instead of deleting earlier replies; readers see only the newest one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._generation = self._stored_generation()
+        self._fresh = False
+
+    def _stored_generation(self) -> int | None:
+        try:
+            row = self.spark.read.parquet(self.path).agg(F.max("generation")).first()
+        except Exception as err:
+            if any(m in str(err) for m in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
+                return None
+            raise
+        return None if row is None else row[0]
+
+    def restart(self) -> None:
+        """Open a new generation: later reads ignore every reply stored so far."""
+        self._generation = 0 if self._generation is None else self._generation + 1
+        self._fresh = True
+
+    def read(self) -> DataFrame | None:
+        """Replies of the current generation, or ``None`` when it holds none."""
+        if self._generation is None or self._fresh:
+            return None
+        return (self.spark.read.parquet(self.path).where(F.col("generation") == self._generation)
+                .drop("generation"))
+
+    def append(self, rows: DataFrame) -> None:
+        if self._generation is None:
+            self._generation = 0
+        (rows.withColumn("generation", F.lit(self._generation)).write.mode("append")
+         .partitionBy("generation").parquet(self.path))
+        self._fresh = False
+
+
+def resume_extraction(requests: DataFrame, store: ReplyStore, client_factory, *, restart: bool = False,
+                      partitions: int = 8, max_attempts: int = 3, backoff_seconds: float = 30.0) -> DataFrame:
+    """One resumable model run over ``requests`` (from :func:`add_model_requests`).
+
+    Deeds with an ``ok`` reply in the store are skipped; the rest are asked once per distinct
+    request, at most ``max_attempts`` times on rate limits, and every attempt is appended to the
+    store before anything reads it.  With nothing pending no call is made.  ``restart`` opens a
+    new store generation first, so every deed is pending again.  Returns the deeds asked in
+    this run with their earlier attempt counts (stored as a work table, so later reads do not
+    re-evaluate against the grown store).
+    """
+    spark = requests.sparkSession
+    if restart:
+        store.restart()
+    pending = pending_requests(requests, store.read())
+    path = work_path(spark, "pending_requests", unique=True)
+    pending.write.parquet(path)
+    pending = spark.read.parquet(path)
+    if pending.isEmpty():
+        return pending.select("row_seq", "stored_attempts")
+    calls = call_model(pending, client_factory, partitions=partitions, max_attempts=max_attempts,
+                       backoff_seconds=backoff_seconds)
+    store.append(replies_for_deeds(pending, calls))
+    return pending.select("row_seq", "stored_attempts")

@@ -505,3 +505,29 @@ def project_rate_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("index", "quarter")
             .agg(F.count(F.lit(1)).alias("sales"), F.count(rate).alias("rated"),
                  F.percentile(rate, 0.5).alias("median_rate")))
+
+
+def step_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every step's own counts for one run, as ``(metric, value)`` rows.
+
+    Rows dropped at load, rows before and after the deed and sale dedupes, rows per category,
+    registry duplicates removed, deeds linked by each step, dates that did not parse, units
+    whose floor stayed unknown, and bedroom targets, area tables and matches.
+    """
+    from deedflow.plans import reports as rp
+    run = DeedRun(spark, data_dir)
+    loaded = load_raw_deeds(run.table("deeds"))
+    normalised = reg.normalise_link_keys(reg.filter_registry(run.table("projects")))
+    deduped_registry = reg.dedupe_registry(normalised)
+    sales = run.sales
+    return rp.union_reports(
+        rp.load_counts(run.table("deeds")),
+        rp.dedupe_counts(loaded, run.prepared, "deeds"),
+        rp.category_counts(run.prepared),
+        rp.dedupe_counts(run.reshaped.where(F.col("property_category") == "Sale"), run.sales_deduped, "sales"),
+        rp.registry_duplicates(normalised, deduped_registry),
+        rp.link_step_counts(run.linked),
+        rp.unparsed_dates(period(dd.format_date_cells(run.table("deeds")))),
+        rp.units_without_floor(sales),
+        rp.bedroom_counts(run.with_bedrooms(run.linked)),
+    )
