@@ -77,7 +77,7 @@ def apply_answers(deeds: DataFrame, answers: DataFrame, address_col: str = "addr
     """A hit replaces both coordinates of every deed with that address."""
     hits = answers.where(F.col("status") == "hit").select(
         F.col("address").alias("_gaddr"), F.col("lat").alias("_glat"), F.col("lng").alias("_glng"))
-    hits = first_per_key(hits, ["_gaddr"], "_glat")
+    hits = first_per_key(hits, ["_gaddr"], F.struct("_glat", "_glng"))
     joined = deeds.join(hits, F.col(address_col) == F.col("_gaddr"), "left")
     hit = F.col("_gaddr").isNotNull()
     return (joined.withColumns({"project_lat": F.when(hit, F.col("_glat")).otherwise(F.col("project_lat")),

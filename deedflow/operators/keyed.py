@@ -1,7 +1,7 @@
 """Primitives shared by many steps: first/last row per key and size-checked lookup joins.
 
-*First per key* is written as a grouped ``min_by`` over a struct of the wanted columns instead
-of a ``row_number`` window.  The aggregate is combined map-side, so a hot key (one village or
+*First per key* is written as a grouped ``min_by`` per wanted column instead of a
+``row_number`` window.  The aggregate is combined map-side, so a hot key (one village or
 one popular project holding a large share of rows) is reduced inside each task before the
 shuffle, and only one row per key and task crosses the network.  A window would instead send
 every row of the hot key to one task and sort it there.
@@ -32,13 +32,14 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: str | Column, *, la
 
     ``last=True`` keeps the highest instead.  ``keep`` names the carried columns (default: all
     columns that are not keys).  The result has the key columns followed by the kept ones.
+    ``order`` must be unique within a key (end a struct with a unique column if needed): each
+    kept column is its own ``min_by``, so every value comes from the one winning row, and
+    columns a later step never reads are pruned out of the aggregate and the shuffle.
     """
     keep = [c for c in (keep if keep is not None else df.columns) if c not in keys]
     pick = F.max_by if last else F.min_by
     order_col = F.col(order) if isinstance(order, str) else order
-    row = F.struct(*[F.col(c) for c in keep])
-    return (df.groupBy(*keys).agg(pick(row, order_col).alias("_row"))
-            .select(*keys, *[F.col("_row")[c].alias(c) for c in keep]))
+    return df.groupBy(*keys).agg(*[pick(F.col(c), order_col).alias(c) for c in keep])
 
 
 def checked_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
