@@ -22,6 +22,7 @@ from deedflow.operators import replies as rep
 from deedflow.operators.assemble import add_buyer_location as buyer_location
 from deedflow.operators.assemble import derive_period as period
 from deedflow.operators.assemble import order_positions
+from deedflow.operators.quantiles import exact_percentile
 from deedflow.operators.sales import (
     audit_area_range as area_audit, bucket_property_type as bucket, first_number, infer_floor, map_floor_words,
     merge_reviews as reviews, net_carpet_area as net_area, sale_defaults,
@@ -495,16 +496,38 @@ def sales_by_village_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return period(d).select("row_seq", "igr_village", "net_carpet_area_sqmt", "quarter")
 
 
+def rate_summary(sales: DataFrame, groups: list[str]) -> DataFrame:
+    """Sales count, rated count and median price per square metre for each group.
+
+    A sale is rated when its agreement price and net carpet area are both positive.  Counts
+    are map-side combined aggregates; the median is an exact radix select
+    (:func:`exact_percentile`), so a group holding a large share of all sales is never
+    gathered into one task.  Groups with no rated sale get a null median.
+    """
+    price = F.col("consideration_amt").cast("double")
+    area = F.col("net_carpet_area_sqmt")
+    rated = sales.withColumn("_rate", F.when((price > 0) & (area > 0), price / area))
+    counts = rated.groupBy(*groups).agg(F.count(F.lit(1)).alias("sales"), F.count("_rate").alias("rated"))
+    median = exact_percentile(rated.where(F.col("_rate").isNotNull()), groups, "_rate", 0.5, name="median_rate")
+    return counts.join(median, groups, "left").select(*groups, "sales", "rated", "median_rate")
+
+
 def project_rate_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales count and median price per square metre for each linked project and quarter."""
     s = period(DeedRun(spark, data_dir).linked)
-    price = F.col("consideration_amt").cast("double")
-    area = F.col("net_carpet_area_sqmt")
-    rate = F.when((price > 0) & (area > 0), price / area)
-    return (s.where(F.col("index").isNotNull() & F.col("quarter").isNotNull())
-            .groupBy("index", "quarter")
-            .agg(F.count(F.lit(1)).alias("sales"), F.count(rate).alias("rated"),
-                 F.percentile(rate, 0.5).alias("median_rate")))
+    return rate_summary(s.where(F.col("index").isNotNull() & F.col("quarter").isNotNull()), ["index", "quarter"])
+
+
+def village_rate_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales count and median price per square metre per English village and quarter.
+
+    Only sales that no project claims (no registry, alias or numbered project id) count, so
+    the figure describes the village's unbranded stock and can be compared with the project
+    rates of :func:`project_rate_by_quarter`.
+    """
+    s = period(DeedRun(spark, data_dir).linked)
+    keep = F.col("index").isNull() & F.col("igr_village").isNotNull() & F.col("quarter").isNotNull()
+    return rate_summary(s.where(keep), ["igr_village", "quarter"])
 
 
 def step_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
