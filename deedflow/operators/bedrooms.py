@@ -21,6 +21,7 @@ from deedflow.functions.literals import (
 )
 from deedflow.functions.text import strip_ws
 from deedflow.operators.keyed import first_per_key
+from deedflow.operators.quantiles import exact_percentile
 
 # Labels that never count as a bedroom class: a match on them is retried without them.
 SKIP_LABELS = ["UNDEFINED FLATS", "SHOP", "OFFICE", "OTHERS"]
@@ -132,9 +133,11 @@ def bhk_area_percentiles(projects: DataFrame, keywords: DataFrame) -> DataFrame:
         "label", F.coalesce(F.col("target"), F.lit(UNMAPPED_PERCENTILE_LABEL)))
     decimal = F.regexp_like(F.col("area_text"), F.lit(r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"))
     kept = mapped.where(decimal & F.col("label").isin(*PERCENTILE_LABELS))
-    pct = F.percentile(F.col("area"), F.array(F.lit(0.1), F.lit(0.9)))
-    return (kept.groupBy("label").agg(pct.alias("p"))
-            .select("label", round2(F.col("p")[0]).alias("p10"), round2(F.col("p")[1]).alias("p90")))
+    # Each label holds about a third of all listed units, so the exact percentiles are found by
+    # a radix select rather than one aggregate buffer per label.
+    p10 = exact_percentile(kept, ["label"], "area", 0.1, name="p10")
+    p90 = exact_percentile(kept, ["label"], "area", 0.9, name="p90")
+    return p10.join(p90, "label").select("label", round2(F.col("p10")).alias("p10"), round2(F.col("p90")).alias("p90"))
 
 
 def bhk_band_edges(percentiles: DataFrame) -> DataFrame:
