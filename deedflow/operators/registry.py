@@ -9,11 +9,11 @@ deed with every registry row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions.text import normalise_key, strip_ws
-from deedflow.operators.keyed import first_per_key
+from deedflow.operators.keyed import first_per_key, global_positions
 
 UNREGISTERED_FIRST_NUMBER = 101
 UNREGISTERED_TAG = "nr"
@@ -86,13 +86,19 @@ def number_unregistered(unlinked_reviewed: DataFrame, name_col: str = "name_key"
 
     The id is the city's lower-cased initial, ``nr`` and the number, e.g. ``mnr101``; each city
     numbers from ``first_number``.  Null names and villages are keys of their own.  Only the
-    distinct keys (one row per unregistered project, not per deed) are ranked, one task per city.
+    distinct keys (one row per unregistered project, not per deed) are ranked.  A city may hold
+    most of them, so the rank is a position in the total (city, first row) order, computed over
+    range partitions, minus the position where the city starts.
     """
     keys = (unlinked_reviewed.groupBy(city_col, name_col, village_col)
             .agg(F.min("row_seq").alias("first_row_seq")))
-    n = F.row_number().over(Window.partitionBy(city_col).orderBy("first_row_seq"))
+    ranked = global_positions(keys, [F.col(city_col), F.col("first_row_seq")], name="_pos")
+    starts = ranked.groupBy(city_col).agg(F.min("_pos").alias("_start")).withColumnRenamed(city_col, "_city")
+    ranked = ranked.join(starts, ranked[city_col].eqNullSafe(starts["_city"])).drop("_city")
+    n = F.col("_pos") - F.col("_start") + 1
     prefix = F.concat(F.lower(F.substring(F.col(city_col), 1, 1)), F.lit(UNREGISTERED_TAG))
-    return keys.withColumn("index", F.concat(prefix, (n + first_number - 1).cast("string")))
+    return (ranked.withColumn("index", F.concat(prefix, (n + first_number - 1).cast("string")))
+            .select(city_col, name_col, village_col, "first_row_seq", "index"))
 
 
 def index_text(index):
