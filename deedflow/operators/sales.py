@@ -114,6 +114,38 @@ def audit_area_range(sales: DataFrame, area_col: str = "net_carpet_area_sqmt") -
                      F.count_if(a.isNull()).alias("missing"), F.count(F.lit(1)).alias("total"))
 
 
+# Net carpet areas outside these bounds (square metres) are implausible for one unit.
+AREA_PLAUSIBLE_MIN = 5
+AREA_PLAUSIBLE_MAX = 3000
+
+
+def _blank(name: str):
+    return F.coalesce(strip_ws(F.col(name)) == "", F.lit(True))
+
+
+def review_queue(extracted: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Sale deeds a reviewer should look at first, with the reasons why.
+
+    A deed is queued when its extracted project name is missing, its net carpet area is
+    missing or outside the plausible bounds, or its floor label is missing, and no correction
+    for it exists yet.  ``reason_count`` orders the queue (more reasons first).  Reviewed deeds
+    are removed by an anti join on ``row_seq`` against the distinct corrected deeds.
+    """
+    sales = net_carpet_area(extracted.where(F.col("property_category") == "Sale"))
+    a = F.col("net_carpet_area_sqmt")
+    reasons = F.array_compact(F.array(
+        F.when(_blank("project_name_en"), F.lit("no project name")),
+        F.when(a.isNull(), F.lit("no area")),
+        F.when(a < AREA_PLAUSIBLE_MIN, F.lit(f"area under {AREA_PLAUSIBLE_MIN} sqm")),
+        F.when(a > AREA_PLAUSIBLE_MAX, F.lit(f"area over {AREA_PLAUSIBLE_MAX} sqm")),
+        F.when(_blank("floor_no"), F.lit("no floor")),
+    ))
+    reviewed = corrections.select("row_seq").distinct()
+    queued = (sales.join(reviewed, "row_seq", "left_anti")
+              .select("row_seq", "project_name_en", "net_carpet_area_sqmt", "floor_no", reasons.alias("reasons")))
+    return queued.where(F.size("reasons") > 0).withColumn("reason_count", F.size("reasons"))
+
+
 def first_number(text):
     """A number if the text is one, else the first number inside it, else null."""
     return F.coalesce(F.trim(text).try_cast("double"),

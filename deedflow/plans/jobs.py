@@ -25,7 +25,7 @@ from deedflow.operators.assemble import order_positions
 from deedflow.operators.quantiles import exact_percentile
 from deedflow.operators.sales import (
     audit_area_range as area_audit, bucket_property_type as bucket, first_number, infer_floor, map_floor_words,
-    merge_reviews as reviews, net_carpet_area as net_area, sale_defaults,
+    merge_reviews as reviews, net_carpet_area as net_area, review_queue, sale_defaults,
 )
 from deedflow.plans.extract import write_review_table
 from deedflow.plans.prepare import category_counts as counts_by_category
@@ -270,6 +270,12 @@ def audit_area_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return area_audit(DeedRun(spark, data_dir).sales)
 
 
+def review_queue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreviewed sale deeds of stage two whose project name, area or floor needs a reviewer."""
+    run = DeedRun(spark, data_dir)
+    return review_queue(run.extracted, run.table("corrections"))
+
+
 def apply_sale_defaults_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return DeedRun(spark, data_dir).sales.select("row_seq", "location", "transaction_type", "city")
 

@@ -73,3 +73,45 @@ def test_village_and_project_rates_match_plain_aggregates(spark, odd):
     projects = linked.where(F.col("index").isNotNull() & F.col("quarter").isNotNull())
     assert _as_dict(jobs.project_rate_by_quarter(spark, odd), ["index", "quarter"]) == \
         _as_dict(_brute_rates(projects, ["index", "quarter"]), ["index", "quarter"])
+
+
+def test_review_queue_against_plain_rules(spark):
+    from deedflow.operators.sales import review_queue
+    cols = ("row_seq bigint, property_category string, project_name_en string, floor_no string, "
+            "carpet_area_sqmt double, buildup_area_sqmt double, saleable_area_sqmt double, other_area_sqmt double, "
+            "terrace_area_sqmt double, balcony_area_sqmt double, city string")
+    rows = [
+        (1, "Sale", "Sunrise Heights", "3rd", 50.0, None, None, None, None, None, "Mumbai"),
+        (2, "Sale", "   ", "3rd", 50.0, None, None, None, None, None, "Mumbai"),
+        (3, "Sale", None, None, None, None, None, None, None, None, "Mumbai"),
+        (4, "Sale", "A", "1st", 5.0, None, None, None, None, None, "Mumbai"),
+        (5, "Sale", "A", "1st", 4.99, None, None, None, None, None, "Mumbai"),
+        (6, "Sale", "A", "1st", 3000.0, None, None, None, None, None, "Mumbai"),
+        (7, "Sale", "A", "", None, 3601.2, None, None, None, None, "Mumbai"),
+        (8, "Lease", None, None, None, None, None, None, None, None, "Mumbai"),
+        (9, "Sale", None, "2nd", 40.0, None, None, None, None, None, "Mumbai"),
+        (9, "Sale", None, "2nd", 40.0, None, None, None, None, None, "Mumbai"),
+        (10, "Sale", None, "2nd", 40.0, None, None, None, None, None, "Mumbai"),
+    ]
+    extracted = spark.createDataFrame(rows, cols)
+    corrections = spark.createDataFrame([(10, "x"), (10, "y"), (99, "z")], "row_seq bigint, project_name string")
+
+    def plain(r):
+        area = r[4] if r[4] is not None else (round(r[5] / 1.2, 2) if r[5] is not None else None)
+        out = []
+        if r[2] is None or not r[2].strip():
+            out.append("no project name")
+        if area is None:
+            out.append("no area")
+        elif area < 5:
+            out.append("area under 5 sqm")
+        elif area > 3000:
+            out.append("area over 3000 sqm")
+        if r[3] is None or not r[3].strip():
+            out.append("no floor")
+        return out
+
+    want = sorted((r[0], plain(r)) for r in rows if r[1] == "Sale" and r[0] != 10 and plain(r))
+    got = sorted((r.row_seq, r.reasons) for r in review_queue(extracted, corrections).collect())
+    assert got == want
+    assert all(r.reason_count == len(r.reasons) for r in review_queue(extracted, corrections).collect())
