@@ -524,6 +524,19 @@ def project_rate_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_summary(s.where(F.col("index").isNotNull() & F.col("quarter").isNotNull()), ["index", "quarter"])
 
 
+def project_rate_by_quarter_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`project_rate_by_quarter` split by bedroom class (``bhk_br``) within each project.
+
+    A project's median mixes studios with four-bedroom flats; split by class the rates can be
+    compared across projects and quarters like for like.  Sales without a class form their
+    own null-class group.
+    """
+    run = DeedRun(spark, data_dir)
+    s = period(run.with_bedrooms(run.linked))
+    return rate_summary(s.where(F.col("index").isNotNull() & F.col("quarter").isNotNull()),
+                        ["index", "quarter", "bhk_br"])
+
+
 def village_rate_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales count and median price per square metre per English village and quarter.
 

@@ -115,3 +115,18 @@ def test_review_queue_against_plain_rules(spark):
     got = sorted((r.row_seq, r.reasons) for r in review_queue(extracted, corrections).collect())
     assert got == want
     assert all(r.reason_count == len(r.reasons) for r in review_queue(extracted, corrections).collect())
+
+
+def test_project_rate_bands_match_plain_aggregates(spark, odd):
+    run = DeedRun(spark, odd)
+    sales = derive_period(run.with_bedrooms(run.linked))
+    sales = sales.where(F.col("index").isNotNull() & F.col("quarter").isNotNull())
+    groups = ["index", "quarter", "bhk_br"]
+    got = jobs.project_rate_by_quarter_bands(spark, odd)
+    assert got.columns == [*groups, "sales", "rated", "median_rate"]
+    assert _as_dict(got, groups) == _as_dict(_brute_rates(sales, groups), groups)
+    total = {k: v[0] for k, v in _as_dict(jobs.project_rate_by_quarter(spark, odd), ["index", "quarter"]).items()}
+    summed = {}
+    for (i, q, _), v in _as_dict(got, groups).items():
+        summed[(i, q)] = summed.get((i, q), 0) + v[0]
+    assert summed == total
