@@ -29,3 +29,9 @@ def in_bitmap(rows: DataFrame, bitmap: DataFrame, name: str, *key: Column | str)
             .join(F.broadcast(bitmap), "__word", "left")
             .withColumn(name, F.expr("coalesce(getbit(__bits, cast(__h & 63 as int)) = 1, false)"))
             .drop("__h", "__word", "__bits"))
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` but those whose ``key`` is in ``keys``; only rows that the bitmap lets through are shuffled."""
+    marked = in_bitmap(rows, key_bitmap(keys, key), "__hit", key)
+    return marked.where("not __hit").drop("__hit").unionByName(marked.where("__hit").drop("__hit").join(keys.select(key), key, "left_anti"))

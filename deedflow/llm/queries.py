@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.llm import exact_dedup, mixing, packing, sharding
+from deedflow.llm import exact_dedup, language, mixing, near_dedup, packing, sharding
 from deedflow.sources.tables import table_path
 
 
@@ -15,6 +15,11 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _remainder(modulus: int) -> Column:
+    """The row's fold: the checksum of its id as text, by ``modulus``."""
+    return F.crc32(F.col("doc_id").cast("string")) % modulus
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 16 shards of nearly equal bytes, equal texts together."""
     placed = sharding.assign_shards(_read(spark, data_dir, "documents"), shards=16)
@@ -37,3 +42,16 @@ def mark_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the row that stays for its text."""
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
     return exact_dedup.mark_copies(_read(spark, data_dir, "documents"), digest)
+
+
+def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned without the documents whose fold of 4 is 2."""
+    docs = _read(spark, data_dir, "documents")
+    held_out = F.coalesce(_remainder(4) == 2, F.lit(False))
+    profiles = language.language_profiles(docs.where(~held_out))
+    return language.identify(docs, profiles, held_out.alias("held_out")).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def mark_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates by shingles of four words, from 80 % similarity."""
+    return near_dedup.near_duplicates(_read(spark, data_dir, "documents"), words=4, percent=80)
