@@ -54,10 +54,10 @@ def ranked(text: str, most: int = PROFILE) -> np.ndarray:
     return grams[np.argsort(-counts, kind="stable")[:most]]
 
 
-def language_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", most: int = PROFILE) -> dict[str, np.ndarray]:
-    """The profile of each language: its ``most`` commonest n-grams over all texts of ``docs`` with a language.
+def gram_totals(docs: DataFrame, text: str, group: Column) -> DataFrame:
+    """``lang``, ``gram`` and ``n``: how often each n-gram is in the texts of each value of ``group``, which may not be null.
 
-    N-grams are counted in each task and added up by Spark; the driver gets ``most`` rows a language.
+    N-grams are counted in each task and added up by Spark.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
@@ -83,8 +83,16 @@ def language_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", m
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(grams), pa.string()), pa.array(grams, pa.int64()), pa.array(counts, pa.int64())],
                                              names=["lang", "gram", "n"])
 
-    known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    totals = known.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    rows = docs.where(F.col(text).isNotNull()).select(group.alias("lang"), F.col(text).alias("text"))
+    return rows.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+
+
+def language_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", most: int = PROFILE) -> dict[str, np.ndarray]:
+    """The profile of each language: its ``most`` commonest n-grams over all texts of ``docs`` with a language.
+
+    The driver gets ``most`` rows a language.
+    """
+    totals = gram_totals(docs.where(F.col(lang).isNotNull()), text, F.col(lang))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     top = totals.withColumn("place", place).where(F.col("place") <= most).toPandas().sort_values(["lang", "place"])
     return {name: rows["gram"].to_numpy(dtype=np.int64) for name, rows in top.groupby("lang")}

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.llm import exact_dedup, language, mixing, near_dedup, packing, sharding
+from deedflow.llm import exact_dedup, language, likelihood, mixing, near_dedup, neighbours, packing, sharding, toxicity, wrappers
 from deedflow.sources.tables import table_path
 
 
@@ -15,6 +15,10 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _ranks_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def _remainder(modulus: int) -> Column:
     """The row's fold: the checksum of its id as text, by ``modulus``."""
     return F.crc32(F.col("doc_id").cast("string")) % modulus
@@ -29,8 +33,7 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token ids in windows of at most 1024."""
-    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return packing.pack_documents(_read(spark, data_dir, "documents"), ranks)
+    return packing.pack_documents(_read(spark, data_dir, "documents"), _ranks_file())
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +58,27 @@ def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def mark_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates by shingles of four words, from 80 % similarity."""
     return near_dedup.near_duplicates(_read(spark, data_dir, "documents"), words=4, percent=80)
+
+
+def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability, learned without the documents whose fold of 7 is 2."""
+    held_out = F.coalesce(_remainder(7) == 2, F.lit(False))
+    scored = likelihood.score_documents(_read(spark, data_dir, "documents"), ~held_out, _ranks_file(), held_out.alias("held_out"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, with labels learned only from documents whose fold of 5 isn't 0."""
+    docs, held_out = _read(spark, data_dir, "documents"), F.coalesce(_remainder(5) == 0, F.lit(False))
+    model = toxicity.train(docs, _read(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model, held_out.alias("held_out")).select("doc_id", "held_out", "score", "predicted")
+
+
+def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return wrappers.extract_main_text(_read(spark, data_dir, "pages"))
+
+
+def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of near duplicates and its group."""
+    return neighbours.link_vectors(_read(spark, data_dir, "embeddings"))
