@@ -22,7 +22,7 @@ def render_date_cell(c: Column | str, month_first: bool) -> Column:
 def parse_day_first(c: Column | str) -> Column:
     """Read ``d/M/yyyy`` text (one or two digit day and month), dropping a trailing time; else null."""
     c = col(c)
-    day_part = F.regexp_replace(F.trim(c), r"\s+\d{1,2}:\d{2}(:\d{2})?(\.\d+)?$", "")
+    day_part = F.regexp_replace(F.trim(c), r"\s+\d{1,2}:\d{2}(:\d{2})?(\.\d+)?(\s*[aApP]\.?[mM]\.?)?$", "")
     shaped = F.regexp_like(day_part, F.lit(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"))
     return F.when(shaped, F.try_to_date(day_part, "d/M/yyyy"))
 

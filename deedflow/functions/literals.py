@@ -20,9 +20,10 @@ LIST_OF_NESTED_MAPS = "array<map<string,map<string,string>>>"
 
 
 def python_literal_as_json(c: Column | str) -> Column:
-    """Make Python-literal text readable by the JSON reader: ``''`` becomes ``'`` and ``None`` null."""
+    """Make Python-literal text readable by the JSON reader: ``''`` becomes ``'`` ``None`` null, and numeric keys are quoted."""
     t = F.regexp_replace(col(c), "''", "'")
-    return F.regexp_replace(t, r"\bNone\b", "null")
+    t = F.regexp_replace(t, r"\bNone\b", "null")
+    return F.regexp_replace(t, r"([{,]\s*)([0-9]+(?:\.[0-9]+)?)(?=\s*:)", "$1'$2'")
 
 
 def decode(c: Column | str, schema: str) -> Column:
@@ -31,7 +32,6 @@ def decode(c: Column | str, schema: str) -> Column:
 
 
 def repair_number(c: Column | str) -> Column:
-    """A listed area as a number: ``45..5`` and ``45.5.`` mean 45.5; non-numbers give null."""
-    t = F.regexp_replace(col(c), r"([0-9]+\.[0-9]+)\.", "$1")
-    t = F.regexp_replace(t, r"([0-9]+)\.\.([0-9]+)", "$1.$2")
-    return F.trim(t).try_cast("double")
+    """A listed area as a number, with repeated dots read as one and dots at the end left out: ``45..5`` is 45.5, ``45..`` is 45."""
+    single = F.regexp_replace(F.trim(col(c)), r"\.+", ".")
+    return F.rtrim(single, F.lit(".")).try_cast("double")

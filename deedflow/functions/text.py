@@ -7,6 +7,8 @@ expression (no Python UDF) so it runs inside whole-stage code generation.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +18,9 @@ WS = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]"
 CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 _TITLE_SPLIT = rf"(?<!{CASED})(?={CASED})"
 
-# Decimal digits of the scripts that occur in Indian records, mapped to ASCII.
-_DIGIT_SCRIPTS = "०१२३४५६७८९" "০১২৩৪৫৬৭৮৯" "૦૧૨૩૪૫૬૭૮૯" "੦੧੨੩੪੫੬੭੮੯" "٠١٢٣٤٥٦٧٨٩" "۰۱۲۳۴۵۶۷۸۹"
-_ASCII_DIGITS = "0123456789" * 6
+# The decimal digits of every script but ASCII, each mapped to its value.
+_OTHER_DIGITS = "".join(c for c in map(chr, range(0x80, 0x10000)) if c.isdecimal())
+_ASCII_DIGITS = "".join(str(unicodedata.decimal(c)) for c in _OTHER_DIGITS)
 
 
 def col(c: Column | str) -> Column:
@@ -53,7 +55,7 @@ def blank_to_null(c: Column | str) -> Column:
 
 def ascii_digits(c: Column | str) -> Column:
     """Map decimal digits of Indian and Arabic scripts to ASCII digits."""
-    return F.translate(col(c), _DIGIT_SCRIPTS, _ASCII_DIGITS)
+    return F.translate(col(c), _OTHER_DIGITS, _ASCII_DIGITS)
 
 
 def first_digit_run(c: Column | str) -> Column:
@@ -97,3 +99,8 @@ def first_match(c: Column | str, pattern: str, group: int = 0) -> Column:
     """Group ``group`` of the leftmost match of ``pattern``; null when nothing matches."""
     c = col(c)
     return F.when(F.regexp_like(c, F.lit(pattern)), F.regexp_extract(c, pattern, group))
+
+
+def first_integer(c: Column | str) -> Column:
+    """The first run of decimal digits of any script as a bigint."""
+    return ascii_digits(F.regexp_substr(col(c), F.lit(r"\p{Nd}+"))).try_cast("bigint")

@@ -18,9 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables up to this many rows are broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -42,16 +39,6 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: str | Column, *, la
     return df.groupBy(*keys).agg(*[pick(F.col(c), order_col).alias(c) for c in keep])
 
 
-def checked_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``dim`` marked for broadcast when a count shows at most ``limit`` rows, else unchanged.
-
-    Used only for tables derived at run time whose size the planner cannot estimate well; plain
-    lookup tables go through :func:`lookup`, where the planner's size check decides.
-    """
-    n = dim.limit(limit + 1).count()
-    return F.broadcast(dim) if n <= limit else dim
-
-
 def lookup(df: DataFrame, dim: DataFrame, on: Sequence[tuple[str, str]], *, null_safe: bool = False) -> DataFrame:
     """Left join ``df`` to a lookup ``dim`` that has one row per key; the row count is unchanged.
 

@@ -27,7 +27,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deedflow.operators.keyed import BROADCAST_ROW_LIMIT
 
 _DIGIT_BITS = 16
 _LEVELS = 64 // _DIGIT_BITS
@@ -52,7 +51,7 @@ def _same_group(left: str, right: str, groups: Sequence[str]) -> list[Column]:
 
 
 def exact_percentile(df: DataFrame, groups: Sequence[str], value: str, p: float = 0.5,
-                     name: str = "percentile", broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                     name: str = "percentile") -> DataFrame:
     """The ``p``-th percentile of ``value`` per ``groups``, by linear interpolation.
 
     Returns one row per group with at least one non-null value: the group columns and
@@ -77,7 +76,6 @@ def exact_percentile(df: DataFrame, groups: Sequence[str], value: str, p: float
     spots = counts.select(*g, pos.alias("_pos"), F.floor(pos).cast("bigint").alias("_lo"),
                           F.ceil(pos).cast("bigint").alias("_hi")).checkpoint(eager=True)
     targets = spots.select(*g, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_r"))
-    small = targets.limit(broadcast_limit + 1).count() <= broadcast_limit
 
     # Per target rank _r: the digits chosen so far (_p) and the rank left inside them (_left).
     chosen = targets.withColumn("_left", F.col("_r")).withColumn("_p", F.lit(0).cast("bigint"))
@@ -86,7 +84,7 @@ def exact_percentile(df: DataFrame, groups: Sequence[str], value: str, p: float
         cond = _same_group("b", "t", g)
         if level > 1:
             cond.append(F.shiftright(F.col("b._k"), 64 - _DIGIT_BITS * (level - 1)) == F.col("t._p"))
-        t = (F.broadcast(chosen) if small else chosen).alias("t")
+        t = chosen.alias("t")
         tagged = base.alias("b").join(t, cond, "inner").select(
             *[F.col(f"t.{c}").alias(c) for c in g], "t._r", "t._left", "t._p", "b._k", "b._v")
         hist = (tagged.groupBy(*g, "_r", "_left", "_p", _digit(F.col("_k"), level).alias("_d"))

@@ -64,11 +64,8 @@ def latest_model_replies(replies: DataFrame) -> DataFrame:
 
 
 def reply_body(reply):
-    """Reply text without outer white space and without a Markdown code fence."""
-    t = strip_ws(reply)
-    fenced = t.startswith("```")
-    unfenced = F.regexp_replace(F.regexp_replace(t, r"^```(?:json)?(?U)\s*", ""), r"(?U)\s*```$", "")
-    return F.when(fenced, unfenced).otherwise(t)
+    """Reply text without outer white space, an opening code fence with its language, and a closing one."""
+    return strip_ws(F.regexp_replace(F.regexp_replace(strip_ws(reply), "^`{3}[a-zA-Z]*", ""), "`{3}$", ""))
 
 
 def parse_model_replies(latest: DataFrame) -> DataFrame:

@@ -63,16 +63,18 @@ def net_carpet_area(df: DataFrame, review_col: str | None = None) -> DataFrame:
     derived = round2(F.coalesce(
         F.col("carpet_area_sqmt"),
         F.col("buildup_area_sqmt") / F.lit(BUILDUP_FACTOR),
-        F.col("saleable_area_sqmt") / saleable_factor(F.col("city")),
+        F.col("saleable_area_sqmt") / F.col("_factor"),
         F.col("other_area_sqmt"),
     ))
+    # Every row's city is checked, also where another area is used.
+    df = df.withColumn("_factor", saleable_factor(F.col("city")))
     if review_col is not None:
         derived = F.coalesce(land_area_to_sqm(F.col(review_col)), derived)
-    return df.withColumns({
+    return df.where(F.col("_factor") > 0).withColumns({
         "net_carpet_area_sqmt": derived,
         "terrace_sqmt": F.col("terrace_area_sqmt"),
         "balcony_sqmt": F.col("balcony_area_sqmt"),
-    })
+    }).drop("_factor")
 
 
 def map_floor_words(df: DataFrame, floor_words: DataFrame, label_col: str = "floor_no",
@@ -144,13 +146,3 @@ def review_queue(extracted: DataFrame, corrections: DataFrame) -> DataFrame:
     queued = (sales.join(reviewed, "row_seq", "left_anti")
               .select("row_seq", "project_name_en", "net_carpet_area_sqmt", "floor_no", reasons.alias("reasons")))
     return queued.where(F.size("reasons") > 0).withColumn("reason_count", F.size("reasons"))
-
-
-def first_number(text):
-    """A number if the text is one, else the first number inside it, else null."""
-    return F.coalesce(F.trim(text).try_cast("double"),
-                      F.regexp_substr(text, F.lit(r"[-+]?[0-9]*\.?[0-9]+")).try_cast("double"))
-
-
-def first_row_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    return first_per_key(df, keys, "row_seq")

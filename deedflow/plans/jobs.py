@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.functions.areas import AREA_COLUMNS, land_area_to_sqm
+from deedflow.functions.areas import AREA_COLUMNS, first_number, land_area_to_sqm
 from deedflow.functions.text import normalise_key
 from deedflow.operators import bedrooms as bhk
 from deedflow.operators import deeds as dd
@@ -24,7 +24,7 @@ from deedflow.operators.assemble import derive_period as period
 from deedflow.operators.assemble import order_positions
 from deedflow.operators.quantiles import exact_percentile
 from deedflow.operators.sales import (
-    audit_area_range as area_audit, bucket_property_type as bucket, first_number, infer_floor, map_floor_words,
+    audit_area_range as area_audit, bucket_property_type as bucket, infer_floor, map_floor_words,
     merge_reviews as reviews, net_carpet_area as net_area, review_queue, sale_defaults,
 )
 from deedflow.plans.extract import write_review_table
@@ -243,6 +243,11 @@ def dedupe_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return DeedRun(spark, data_dir).sales_deduped.select("row_seq")
 
 
+def rebuild_reviewed_units_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit label and floor of each distinct sale, with reviewers' corrections applied."""
+    return DeedRun(spark, data_dir).sales.select("row_seq", "unit_no", "floor_no")
+
+
 def dedupe_sales_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = DeedRun(spark, data_dir)
     before = run.reshaped.where(F.col("property_category") == "Sale").agg(F.count(F.lit(1)).alias("before"))

@@ -14,10 +14,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.functions.text import normalise_key
+from deedflow.functions.text import first_integer, normalise_key
 from deedflow.operators import geocode as geo
 from deedflow.operators.assemble import add_buyer_location, derive_period, publish, transaction_order, union_categories
 from deedflow.operators.bedrooms import assign_bedroom_class
+from deedflow.operators.description import unit_label
 from deedflow.operators.deeds import add_village_coordinates, map_office_code, translate_deed_type
 from deedflow.operators.registry import link_projects
 from deedflow.operators.sales import (
@@ -27,7 +28,7 @@ from deedflow.plans.extract import extract_attributes
 from deedflow.plans.prepare import prepare_deeds
 from deedflow.schemas import TABLES
 from deedflow.session import work_path
-from deedflow.sources.tables import read_table, spread_narrow_scan
+from deedflow.sources.tables import read_table
 
 
 def reviews_per_deed(corrections: DataFrame, prefix: str = "review_") -> DataFrame:
@@ -55,10 +56,8 @@ class DeedRun:
     def table(self, name: str) -> DataFrame:
         """An input table; ``tables`` may point a name at a stored copy (e.g. a growing cache)."""
         if name in self.tables:
-            df = self.spark.read.parquet(self.tables[name]).select(*TABLES[name].fieldNames())
-        else:
-            df = read_table(self.spark, self.data_dir, name)
-        return spread_narrow_scan(df) if name == "deeds" else df
+            return self.spark.read.parquet(self.tables[name]).select(*TABLES[name].fieldNames())
+        return read_table(self.spark, self.data_dir, name)
 
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write a stage's output under the shared work folder and continue from the stored table.
@@ -94,11 +93,13 @@ class DeedRun:
             "manual_processed": F.when(F.col("review_any"), F.lit("Yes")).otherwise(F.lit("No")),
             "project_name": F.coalesce(F.col("review_project_name"), F.col("project_name_en")),
             "floor_label": F.coalesce(F.col("review_floor_no"), F.col("floor_no")),
-            "unit_no": F.coalesce(F.col("review_unit_no"), F.col("unit_no")),
+            "unit_number": F.when(F.col("review_unit_no").isNotNull(), first_integer(F.col("review_unit_no"))).otherwise(F.col("unit_number")),
             "property_type_raw": F.coalesce(F.col("review_property_type_raw"), F.col("property_type")),
-        })
+        }).withColumn("unit_no", unit_label(F.col("property_type_raw"), F.col("unit_number")))
         d = net_carpet_area(d, review_col="review_net_carpet_area_sqmt")
         d = map_floor_words(d, self.table("floor_words"), label_col="floor_label", out_col="floor_mapped")
+        # A reviewed floor that the word table doesn't list is published as written, never inferred over.
+        d = d.withColumn("floor_mapped", F.coalesce("floor_mapped", "review_floor_no"))
         return self._stage("reshaped", d)
 
     @cached_property
@@ -152,7 +153,7 @@ class DeedRun:
         """The 49-column published table, in published order."""
         others = (self.reshaped.where(F.col("property_category") != "Sale")
                   .withColumns({"floor_no": F.col("floor_mapped"), "deed_city": F.col("city"),
-                                "city": F.lit(None).cast("string")}))
+                                "city": F.lit(None).cast("string"), "property_type": F.lit(None).cast("string")}))
         allrows = union_categories(self.enriched_sales(answers), others)
         allrows = map_office_code(allrows, self.table("sro_offices"), city_col="deed_city")
         allrows = add_village_coordinates(allrows, self.table("village_directory"))

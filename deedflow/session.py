@@ -36,7 +36,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "deedf
 
 
 def tune_session(spark: SparkSession) -> SparkSession:
-    """Settings the deed plans rely on, applied to the caller's session.
+    """Settings that suit the deed plans; call it where a session is created, the library's readers don't.
 
     The plans carry wide projections of text expressions (title case, floor, unit and area
     rules).  Catalyst's constraint propagation then spends seconds to minutes inferring filters
@@ -46,8 +46,6 @@ def tune_session(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold") in ("10485760", "10485760b", "10MB"):
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(64 * 1024 * 1024))
     return spark
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.schemas import RAW_DEED_COLUMNS, TABLES
-from deedflow.session import tune_session
 
 
 class MissingColumnsError(ValueError):
@@ -31,47 +30,30 @@ def require_columns(df: DataFrame, required: list[str], what: str = "table") ->
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table and give it its declared column types.
 
-    The session is tuned for the deed plans first (see :func:`deedflow.session.tune_session`).
-
     Only the declared columns are selected, so Parquet column pruning still applies to
     whatever the caller selects afterwards.
     """
-    tune_session(spark)
     df = spark.read.parquet(table_path(data_dir, name))
     schema = TABLES[name]
     require_columns(df, [f.name for f in schema.fields], name)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def spread_narrow_scan(df: DataFrame, key: str = "row_seq") -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when its scan yields fewer partitions than the cluster has cores.
-
-    The per-row text rules run in the scan's stage, before the first shuffle.  A small export
-    stored as a few row groups would run them in a few tasks; spreading it first uses every
-    core.  A large input already has many file splits and is left alone, so this adds no
-    shuffle at scale.  Hashing a key (not round-robin) keeps a retried task's rows the same.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
-
-
 def read_deeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw deed export, spread over the cluster when its scan is narrow."""
-    return spread_narrow_scan(read_table(spark, data_dir, "deeds"))
+    """The raw deed export."""
+    return read_table(spark, data_dir, "deeds")
 
 
 def load_raw_deeds(deeds: DataFrame) -> DataFrame:
     """Validate a raw export and drop rows that cannot be used.
 
-    The 18 raw columns are required (the error names all missing ones).  Rows null in all 18
-    are dropped, then rows without a description.  Nothing else changes: repeated deeds stay,
-    text is untouched, and provenance columns ride along.
+    The 18 raw columns are required (the error names all missing ones).  Rows without a
+    description are dropped, which covers rows null in all 18, so that a scan reads only the
+    columns that later steps use.  Nothing else changes: repeated deeds stay, text is untouched,
+    and provenance columns ride along.
     """
     require_columns(deeds, RAW_DEED_COLUMNS, "deed export")
-    any_value = F.coalesce(*[F.col(c).cast("string") for c in RAW_DEED_COLUMNS]).isNotNull()
-    return deeds.where(any_value & F.col("propertydescription").isNotNull())
+    return deeds.where(F.col("propertydescription").isNotNull())
 
 
 def load_report(deeds: DataFrame) -> DataFrame:

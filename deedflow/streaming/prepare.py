@@ -62,7 +62,7 @@ def prepare_batch(batch: DataFrame, batch_id: int, deed_types: DataFrame, villag
     ids = rows.select("_identity", F.col("row_seq").alias("_new_seq"))
     store = _read_or_empty(spark, paths["keys"], "_identity string, row_seq bigint, batch_id bigint")
     earlier = (store.where(F.col("batch_id") < batch_id)
-               .join(F.broadcast(ids.select("_identity")), "_identity", "left_semi")
+               .join(ids.select("_identity"), "_identity", "left_semi")
                .groupBy("_identity").agg(F.min("row_seq").alias("_old_seq")))
     met = ids.join(earlier, "_identity", "left")
     wins = F.col("_old_seq").isNull() | (F.col("_new_seq") < F.col("_old_seq"))

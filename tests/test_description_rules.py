@@ -33,30 +33,6 @@ def py_floor_phrase(text):
     return phrase
 
 
-def py_floor_label(phrase):
-    if phrase is None:
-        return None
-    p = re.sub(r"\s+", " ", phrase)
-    if "माळा नं" in p:
-        m = re.search(r"माळा नं: ([^ ]+)", p)
-        return m.group(1).strip(",") if m else None
-    if "मजला" in p or "मजल्या" in p:
-        t = p
-        for s in (" वा", " था", " रा", " ला"):
-            t = t.replace(s, "")
-        t = t.replace(",", " ").strip(" ")
-        return " ".join(t.split(" ")[-2:]).strip(",")
-    if "फ्लोअर" in p:
-        parts = p.split(" ")
-        if "फ्लोअर" not in parts:
-            return None
-        i = parts.index("फ्लोअर")
-        return " ".join(parts[i - 1:i + 1])
-    if "लेवल" in p:
-        return [s for s in p.split(",") if "लेवल" in s][0].strip(",")
-    return p
-
-
 UNIT_WORDS = ["सदनिका ", "अपार्टमेंट ", "अपार्टमेन्ट ", "फ्लॅट", "दुकाम", "ऑॅफीस", "ऑफीस", "ऑफिस", "युनिट ", "शॉप",
               "प्रिमायसेस", "दुकान", "रूम", "रुम"]
 
@@ -111,11 +87,29 @@ def test_title_case_matches_python(described):
         assert _none(got) == (None if _none(orig) is None else orig.title())
 
 
-def test_floor_phrase_and_label(described):
-    for text, phrase, label in zip(described["propertydescription"], described["floor_phrase"], described["floor_no"]):
-        want = py_floor_phrase(_none(text))
-        assert _none(phrase) == want
-        assert _none(label) == py_floor_label(want)
+def test_floor_phrase(described):
+    for text, phrase in zip(described["propertydescription"], described["floor_phrase"]):
+        assert _none(phrase) == py_floor_phrase(_none(text))
+
+
+# Phrases made up for the test, one or two for each rule, with the label they stand for.
+FLOOR_LABELS = [
+    ("माळा नं: 12, इमारत", "12"),
+    ("माळा नं 12", None),
+    ("सदनिका, 3 रा मजला", "3 मजला"),
+    ("इमारत क्र 4,पाचवा मजला,", "पाचवा मजला"),
+    ("रूम 7 5th फ्लोअर वर", "5th फ्लोअर"),
+    ("5thफ्लोअर", None),
+    ("ए विंग, स्टिल्ट लेवल, पार्किंग", " स्टिल्ट लेवल"),
+    ("तळ", "तळ"),
+    (None, None),
+]
+
+
+def test_floor_label_rules(spark):
+    rows = spark.createDataFrame([(i, phrase) for i, (phrase, _) in enumerate(FLOOR_LABELS)], "i int, phrase string")
+    got = {r[0]: r[1] for r in rows.select("i", desc.floor_label(F.col("phrase"))).collect()}
+    assert [got[i] for i in range(len(FLOOR_LABELS))] == [label for _, label in FLOOR_LABELS]
 
 
 def test_unit_phrase_and_number(described):
