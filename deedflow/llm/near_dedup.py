@@ -5,9 +5,10 @@ Nodes that agree on a whole band of their MinHash signature share a bucket.  Can
 compared signature batch by signature batch and given up as soon as the posterior probability of
 the wanted similarity falls under ``MISS``; survivors are confirmed on their full sets.
 
-A bucket of any size costs a few pairs per member: first every member is compared with the
-bucket's first and last node.  Only members that end up in another component than the first node
-are then compared with the rest of the bucket, so no two components in a bucket stay uncompared.
+Members of a bucket are first compared with its most central node only.  Those that end up in
+another component than that node are then compared with the rest of the bucket, block by block inside
+tasks that emit links alone.  So no two components in a bucket stay uncompared, and no pairs within
+a component are compared needlessly.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 BANDS, BAND_ROWS = 25, 5
 BATCH = 25
+BLOCK = 256
 MISS = 1e-4
 _RANDOM = np.random.default_rng(20240229)
 _FACTORS = _RANDOM.integers(1, 2**32, BANDS * BAND_ROWS, dtype=np.uint32) | np.uint32(1)
@@ -131,31 +133,77 @@ def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return sized.select("a", "b", "codes_a", "codes_b").mapInArrow(compare, "a long, b long")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, words: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(ids: DataFrame, docs: DataFrame, doc_id: str, text: str, words: int) -> DataFrame:
+    """``id`` and its full ``shingles`` for the documents in ``ids``."""
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(0, batch.num_rows, 500):
                 part = batch.slice(k, 500)
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array([shingle_hashes(t.as_py(), words).tobytes() for t in part.column(1)], pa.binary())], names=["id", "shingles"])
 
+    rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
+    needed = in_bitmap(rows, key_bitmap(ids, "id"), "hit", "id").where("hit").select("id", "text").mapInArrow(shingles, "id long, shingles binary")
+    return stored(needed.join(ids, "id", "left_semi").groupBy("id").agg(F.max("shingles").alias("shingles")), "shingle-sets")
+
+
+def _similar(one: bytes, other: bytes, percent: int) -> bool:
+    x, y = np.frombuffer(one, dtype=np.uint64), np.frombuffer(other, dtype=np.uint64)
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= percent * (len(x) + len(y) - common)
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                one, other = (np.frombuffer(z.as_buffer(), dtype=np.uint64) for z in (x, y))
-                common = len(np.intersect1d(one, other, assume_unique=True))
-                good.append(100 * common >= percent * (len(one) + len(other) - common))
+            good = [_similar(x.as_py(), y.as_py(), percent) for x, y in zip(batch.column(2), batch.column(3))]
             yield batch.filter(pa.array(good, pa.bool_())).select(["a", "b"])
 
-    ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    needed = in_bitmap(rows, key_bitmap(ends, "id"), "hit", "id").where("hit").select("id", "text").mapInArrow(sets, "id long, shingles binary")
-    whole = stored(needed.join(ends, "id", "left_semi").groupBy("id").agg(F.max("shingles").alias("shingles")), "shingle-sets")
-    both = pairs.join(whole.toDF("a", "set_a"), "a").join(whole.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b")
+    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b")
     return both.mapInArrow(compare, "a long, b long")
 
 
+def _across_parts(parted: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members of a bucket that are in different components, one of them not in the main one."""
+    fewest = least_matches(percent)
+
+    def columns(block: pa.StructScalar) -> tuple:
+        rows = block.values
+        codes = np.frombuffer(b"".join(rows.field("codes").to_pylist()), dtype=np.uint8).reshape(len(rows), -1)
+        bands = np.array(rows.field("bands").to_pylist())
+        return *(rows.field(c).to_numpy() for c in ("node", "part", "main")), codes, bands, rows.field("shingles")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                bucket = batch.column(0)[k].as_py()
+                (ids, part, main, codes, bands, sets_), (ids2, part2, main2, codes2, bands2, sets2) = columns(batch.column(1)[k]), columns(batch.column(2)[k])
+                alive = (part[:, None] != part2) & ((part != main)[:, None] | (part2 != main2)) & (ids[:, None] != ids2)
+                x, y = np.nonzero(alive)
+                matches = np.zeros(len(x), dtype=np.int64)
+                for n, least in enumerate(fewest):
+                    cut = slice(n * BATCH, (n + 1) * BATCH)
+                    matches = matches + (codes[x, cut] == codes2[y, cut]).sum(axis=1)
+                    x, y, matches = x[matches >= least], y[matches >= least], matches[matches >= least]
+                # A pair is left to the first bucket that it shares; the likeliest pairs come first.
+                shared = bands[x] == bands2[y]
+                here = bands[x, shared.argmax(axis=1)] == bucket if len(x) else np.empty(0, dtype=bool)
+                x, y, matches = x[here], y[here], matches[here]
+                found: dict[tuple[int, int], tuple[int, int]] = {}
+                for i, j in zip(*(c[np.argsort(-matches, kind="stable")] for c in (x, y))):
+                    key = (int(part[i]), int(part2[j]))
+                    if key not in found and _similar(sets_[int(i)].as_py(), sets2[int(j)].as_py(), percent):
+                        found[key] = int(ids[i]), int(ids2[j])
+                yield pa.RecordBatch.from_arrays([pa.array([f[c] for f in found.values()], pa.int64()) for c in (0, 1)], names=["a", "b"])
+
+    sizes = parted.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    blocks = (parted.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+              .join(nodes.select("node", "codes", "bands"), "node").join(sets.withColumnRenamed("id", "node"), "node")
+              .groupBy("bucket", "block").agg(F.collect_list(F.struct("node", "part", "main", "codes", "bands", "shingles")).alias("rows")))
+    pairs = blocks.join(blocks.select("bucket", F.col("block").alias("other_block"), F.col("rows").alias("others")), "bucket").where("block <= other_block")
+    return pairs.select("bucket", "rows", "others").mapInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -168,26 +216,25 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     nodes = stored(sketches.where("n_shingles > 0").groupBy("digest").agg(
         F.min("id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.first("codes").alias("codes")), "nodes")
     members = nodes.select("node", F.explode("bands").alias("bucket"))
-    ends = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    shared = stored(members.join(ends, "bucket"), "buckets")
-
-    def links(pairs: DataFrame) -> DataFrame:
-        likely = stored(_plausible(pairs, nodes, percent), "likely-pairs")
-        return stored(_confirmed(likely, docs, doc_id, text, words, percent), "similar-pairs")
-
-    tried = stored(shared.select(F.col("first").alias("a"), F.col("node").alias("b"))
-                   .union(shared.select("node", "last")).where("a < b").distinct(), "pairs")
-    found = links(tried)
-    joined = components(found, "a", "b")
+    shared = stored(members.join(members.groupBy("bucket").count().where("count > 1"), "bucket"), "buckets")
+    central = shared.groupBy("node").agg(F.sum("count").alias("central"))
+    leads = shared.join(central, "node").groupBy("bucket").agg(F.max_by("node", F.struct("central", "node")).alias("lead"))
+    led = stored(shared.drop("count").join(leads, "bucket"), "buckets")
+    pairs = led.select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).where("a < b").distinct()
+    likely = stored(_plausible(pairs, nodes, percent), "likely-pairs")
+    sets = _sets(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct(), docs, doc_id, text, words)
+    links = stored(_confirmed(likely, sets, percent), "similar-pairs")
+    joined = components(links, "a", "b")
     of = lambda name: joined.toDF(name, f"{name}_part")
-    parted = (shared.join(of("node"), "node", "left").join(of("first"), "first", "left")
-              .select("bucket", "node", F.coalesce("node_part", "node").alias("part"), F.coalesce("first_part", "first").alias("main")))
-    apart = parted.where("part <> main").select("bucket", F.col("node").alias("other"), F.col("part").alias("other_part"))
-    rest = (parted.join(apart, "bucket").where("part <> other_part").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-            .distinct().join(tried, ["a", "b"], "left_anti"))
-    rest = stored(rest, "pairs")
-    if not rest.isEmpty():
-        joined = components(found.union(links(rest)), "a", "b")
+    parted = stored(led.join(of("node"), "node", "left").join(of("lead"), "lead", "left")
+                    .select("bucket", "node", F.coalesce("node_part", "node").alias("part"), F.coalesce("lead_part", "lead").alias("main")), "bucket-parts")
+    # In a bucket of two, the one pair has been compared.
+    split = parted.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("part") != F.col("main")).alias("apart")).where("n > 2 and apart > 0")
+    open_ = stored(parted.join(split.select("bucket"), "bucket", "left_semi"), "open-buckets")
+    if not open_.isEmpty():
+        sets = _sets(open_.select(F.col("node").alias("id")).distinct(), docs, doc_id, text, words)
+        more = stored(_across_parts(open_, nodes, sets, percent), "similar-pairs")
+        joined = components(links.union(more), "a", "b")
     places = nodes.select("digest", "node").join(joined, "node", "left").select(F.sha1("digest").alias("key"), F.coalesce("component", "node").alias("part"))
     with_words = sketches.where("n_shingles > 0").withColumn("key", F.sha1("digest")).join(places, "key").select("id", "n_shingles", "part")
     return (with_words.union(sketches.where("n_shingles = 0").select("id", "n_shingles", "id"))
