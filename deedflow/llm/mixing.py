@@ -86,7 +86,7 @@ def words_taken(docs: DataFrame, *carry: Column, doc_id: str = "doc_id", text: s
     pieces = placed.withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((last - 1) / block_words))))
     overlap = F.least(last, (F.col("block") + 1) * block_words) - F.greatest("start", F.col("block") * block_words)
     kept = ["__id", "size", "source_size", "target", "__carry"]
-    taken = (pieces.join(times, ["source_no", "block"], "left").groupBy("source_no", "start", *kept)
+    taken = (pieces.join(times.hint("merge"), ["source_no", "block"], "left").groupBy("source_no", "start", *kept)
              .agg(F.sum(overlap * F.coalesce("count", F.lit(0))).alias("taken")))
     both = taken.select(*kept, "taken").unionByName(known.where("size = 0").select(*kept, F.lit(0).cast("long").alias("taken")))
     names = both.schema["__carry"].dataType.names[1:]
