@@ -44,7 +44,8 @@ def mark_copies(docs: DataFrame, *carry: Column, doc_id: str = "doc_id", text: s
     alone = rows.where("not __open").select("__id", "__carry", F.col("__id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     several = rows.where("__open").select("__id", "__carry", "__length", F.sha2("__text", 256).alias("__full"))
     groups = several.groupBy("__length", "__full").agg(F.max("__id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    both = alone.unionByName(several.join(groups, ["__length", "__full"]).select("__id", "__carry", "keep_id", "group_size"))
+    # Joining on the hash alone gives the join shuffles of its own, which adaptive execution can split at a hot text.
+    both = alone.unionByName(several.drop("__length").join(groups.drop("__length"), "__full").select("__id", "__carry", "keep_id", "group_size"))
     names = both.schema["__carry"].dataType.names[1:]
     return both.select(F.col("__id").alias(doc_id), "keep_id", "group_size", F.col("__id").eqNullSafe(F.col("keep_id")).alias("kept"),
                        *[F.col("__carry")[n].alias(n) for n in names])
