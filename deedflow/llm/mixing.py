@@ -97,10 +97,15 @@ def mix_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     """The mix as whole documents with the columns of ``docs``.
 
     A document appears as often as the mix takes its words; a fraction is rounded up or down by a
-    hash of the row, so that sources keep their shares.  Documents without words don't appear.
+    hash of the row, so that sources keep their shares.  Rows that repeat appear equally often.
+    Documents without words don't appear.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    taken = words_taken(docs, row.alias("__row"), doc_id=doc_id, text=text, source=source)
-    chance = F.pmod(F.xxhash64("__row"), F.lit(1 << 20)) / float(1 << 20)
-    copies = F.floor(F.col("taken") / F.col("size") + chance).cast("int")
-    return taken.where("size > 0").where(copies > 0).select(F.explode(F.array_repeat("__row", copies)).alias("__row")).select("__row.*")
+    key = F.xxhash64(row).alias("__key")
+    # The mix is worked out on hashes of the rows; texts are shuffled only once, to meet their number of copies.
+    taken = words_taken(docs, key, doc_id=doc_id, text=text, source=source).where("size > 0")
+    chance = F.pmod(F.hash("__key"), F.lit(1 << 20)) / float(1 << 20)
+    copies = (taken.groupBy("__key").agg((F.sum("taken") / F.sum("size")).alias("share"))
+              .select("__key", F.floor(F.col("share") + chance).cast("int").alias("__copies")).where("__copies > 0"))
+    return (docs.select(row.alias("__row"), key).join(copies.hint("shuffle_hash"), "__key")
+            .select(F.explode(F.array_repeat("__row", F.col("__copies"))).alias("__row")).select("__row.*"))
