@@ -98,7 +98,11 @@ def test_mix_meets_targets(docs, none):
     for target, source in taken.groupby("target"):
         assert abs(source.taken.sum() - target) <= 8
     assert taken.drop_duplicates("target").target.sum() == pytest.approx(taken["size"].sum())
-    assert mixing.mix_documents(docs).columns == docs.columns
+    mixed = mixing.mix_documents(docs.union(docs))
+    assert mixed.columns == docs.columns
+    copies = Counter(tuple(r) for r in mixed.collect())
+    assert copies.keys() <= {tuple(r) for r in docs.collect()}
+    assert all(n % 2 == 0 and n <= 6 for n in copies.values())  # each row is there twice and comes up to three times
     assert mixing.words_taken(none).count() == 0
 
 
