@@ -33,6 +33,17 @@ def current_cache(cache: DataFrame) -> DataFrame:
                          keep=["row_seq", "project_lat_x", "project_lng_x"])
 
 
+def cache_health(cache: DataFrame) -> DataFrame:
+    """Each cached address with its number of rows and ``state``: ``corrected`` by hand, ``hit`` or ``miss``.
+
+    Only a row with a latitude is a hit or a correction; NaN is none.
+    """
+    located = F.col("project_lat_x").isNotNull() & ~F.isnan("project_lat_x")
+    corrected = F.coalesce(F.col("manually_corrected") == "Yes", F.lit(False))
+    state = F.when(F.bool_or(located & corrected), "corrected").when(F.bool_or(located), "hit").otherwise("miss")
+    return cache.groupBy("api_call_input").agg(state.alias("state"), F.count(F.lit(1)).alias("cached_rows"))
+
+
 def fill_from_cache(deeds: DataFrame, cache: DataFrame, address_col: str = "address") -> DataFrame:
     """Registry coordinates where present, else the cached ones (latitude and longitude independently)."""
     c = current_cache(cache).select(F.col("api_call_input").alias("_addr"), F.col("project_lat_x").alias("_clat"),

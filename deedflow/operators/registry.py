@@ -101,6 +101,26 @@ def number_unregistered(unlinked_reviewed: DataFrame, name_col: str = "name_key"
             .select(city_col, name_col, village_col, "first_row_seq", "index"))
 
 
+def carry_over_ids(keys: DataFrame, known: DataFrame) -> DataFrame:
+    """Ids for this run's unregistered projects: those of ``known`` stay, new projects are numbered on.
+
+    Both frames have ``city``, ``project_name``, ``igr_village`` (nulls are values) and ``index``;
+    ``keys`` also has ``first_row_seq``, which orders the new ones.  ``known`` holds every id ever
+    given, so a project that is gone keeps its number to itself.
+    """
+    names = ["city", "project_name", "igr_village"]
+    old = known.select(*[F.col(c).alias(f"_{c}") for c in names], F.col("index").alias("_index"))
+    marked = keys.select(*names, "first_row_seq").join(old, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in names], "left")
+    kept = marked.where("_index is not null").select(*names, F.col("_index").alias("index"), F.lit(False).alias("is_new"))
+    new = number_unregistered(marked.where("_index is null").withColumnRenamed("first_row_seq", "row_seq"), "project_name", "igr_village")
+    number = lambda c: F.regexp_extract(c, "[0-9]+$", 0).cast("bigint")
+    last = known.groupBy(F.col("city").alias("_city")).agg(F.max(number("index")).alias("_last"))
+    shift = F.coalesce(F.col("_last") - (UNREGISTERED_FIRST_NUMBER - 1), F.lit(0))
+    numbered = new.join(last, F.col("city").eqNullSafe(F.col("_city")), "left")
+    index = F.concat(F.regexp_replace("index", "[0-9]+$", ""), (number("index") + shift).cast("string"))
+    return kept.unionByName(numbered.select(*names, index.alias("index"), F.lit(True).alias("is_new")))
+
+
 def index_text(index):
     """A numeric id as integer text (``7.0`` gives ``7``); other ids unchanged."""
     as_num = index.cast("string").try_cast("double")

@@ -146,3 +146,15 @@ def review_queue(extracted: DataFrame, corrections: DataFrame) -> DataFrame:
     queued = (sales.join(reviewed, "row_seq", "left_anti")
               .select("row_seq", "project_name_en", "net_carpet_area_sqmt", "floor_no", reasons.alias("reasons")))
     return queued.where(F.size("reasons") > 0).withColumn("reason_count", F.size("reasons"))
+
+
+def reviewer_workload(corrections: DataFrame, reviewers: DataFrame) -> DataFrame:
+    """Corrections, distinct deeds and non-null fields of each reviewer.
+
+    ``reviewers`` names at most one reviewer for a correction; corrections without one share a
+    row with a null ``reviewer_id``.
+    """
+    filled = sum((F.col(f).isNotNull().cast("bigint") for f in REVIEW_FIELDS), F.lit(0))
+    work = corrections.join(reviewers.select("correction_id", "reviewer_id"), "correction_id", "left")
+    per_deed = work.groupBy("reviewer_id", "row_seq").agg(F.count(F.lit(1)).alias("n"), F.sum(filled).alias("filled"))
+    return per_deed.groupBy("reviewer_id").agg(F.sum("n").alias("corrections"), F.count(F.lit(1)).alias("deeds"), F.sum("filled").alias("fields"))

@@ -25,8 +25,9 @@ from deedflow.operators.assemble import order_positions
 from deedflow.operators.quantiles import exact_percentile
 from deedflow.operators.sales import (
     audit_area_range as area_audit, bucket_property_type as bucket, infer_floor, map_floor_words,
-    merge_reviews as reviews, net_carpet_area as net_area, review_queue, sale_defaults,
+    merge_reviews as reviews, net_carpet_area as net_area, review_queue, reviewer_workload, sale_defaults,
 )
+from deedflow.operators.valuation import comparable_sales, resale_history
 from deedflow.plans.extract import write_review_table
 from deedflow.plans.prepare import category_counts as counts_by_category
 from deedflow.plans.prepare import prepare_report, write_by_category
@@ -289,6 +290,17 @@ def bucket_property_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return DeedRun(spark, data_dir).sales.select("row_seq", "property_type")
 
 
+def property_bucket_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per property bucket, most frequent first."""
+    return (DeedRun(spark, data_dir).sales.groupBy("property_type").agg(F.count(F.lit(1)).alias("n"))
+            .orderBy(F.desc("n"), "property_type"))
+
+
+def reviewer_workload_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections, deeds and fields that each reviewer worked on."""
+    return reviewer_workload(read_table(spark, data_dir, "corrections"), read_table(spark, data_dir, "correction_reviewers"))
+
+
 def coerce_numbers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     linked = DeedRun(spark, data_dir).linked
     return linked.select("row_seq", reg.index_text(F.col("index")).alias("index"),
@@ -331,14 +343,18 @@ def link_registry_exact_job(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("_lng").alias("project_lng"))
 
 
-def number_unregistered_projects_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = DeedRun(spark, data_dir)
+def unregistered_projects(run: DeedRun) -> DataFrame:
+    """Reviewed projects that the registry doesn't list, with their numbered ids and first deeds."""
     keyed = run.sales.withColumns({"name_key": normalise_key("project_name"), "village_key": normalise_key("igr_village")})
-    registry = _deduped_registry(spark, data_dir)
+    registry = _deduped_registry(run.spark, run.data_dir)
     linked = reg.link_alias(reg.link_exact(keyed, registry), reg.registry_aliases(registry))
     unlinked = linked.where(F.col("_index").isNull() & (F.col("manual_processed") == "Yes"))
     return reg.number_unregistered(unlinked).select(
-        "city", F.col("name_key").alias("project_name"), F.col("village_key").alias("igr_village"), "index")
+        "city", F.col("name_key").alias("project_name"), F.col("village_key").alias("igr_village"), "index", "first_row_seq")
+
+
+def number_unregistered_projects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unregistered_projects(DeedRun(spark, data_dir)).drop("first_row_seq")
 
 
 def link_projects_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,6 +377,11 @@ def fill_cached_coordinates_job(spark: SparkSession, data_dir: str) -> DataFrame
         "api_call_input", "row_seq", "project_lat_x", "project_lng_x")
 
 
+def geocode_cache_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cached addresses that are corrected, found or missed, to pick those worth correcting by hand."""
+    return geo.cache_health(read_table(spark, data_dir, "geocode_cache"))
+
+
 def pending_addresses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.pending_addresses(DeedRun(spark, data_dir).cached_coordinates)
 
@@ -507,6 +528,22 @@ def sales_by_village_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return period(d).select("row_seq", "igr_village", "net_carpet_area_sqmt", "quarter")
 
 
+def _rate():
+    """Price per square metre, null unless price and area are both positive."""
+    price, area = F.col("consideration_amt").cast("double"), F.col("net_carpet_area_sqmt")
+    return F.when((price > 0) & (area > 0), price / area)
+
+
+def comparable_sales_job(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Each sale's price per square metre against the latest comparable sales before it."""
+    return comparable_sales(period(DeedRun(spark, data_dir).sales).withColumn("rate", _rate()), n)
+
+
+def resale_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's sales in order, with the change in price since the one before."""
+    return resale_history(period(DeedRun(spark, data_dir).linked).where("name_key is not null"))
+
+
 def rate_summary(sales: DataFrame, groups: list[str]) -> DataFrame:
     """Sales count, rated count and median price per square metre for each group.
 
@@ -515,9 +552,7 @@ def rate_summary(sales: DataFrame, groups: list[str]) -> DataFrame:
     (:func:`exact_percentile`), so a group holding a large share of all sales is never
     gathered into one task.  Groups with no rated sale get a null median.
     """
-    price = F.col("consideration_amt").cast("double")
-    area = F.col("net_carpet_area_sqmt")
-    rated = sales.withColumn("_rate", F.when((price > 0) & (area > 0), price / area))
+    rated = sales.withColumn("_rate", _rate())
     counts = rated.groupBy(*groups).agg(F.count(F.lit(1)).alias("sales"), F.count("_rate").alias("rated"))
     median = exact_percentile(rated.where(F.col("_rate").isNotNull()), groups, "_rate", 0.5, name="median_rate")
     return counts.join(median, groups, "left").select(*groups, "sales", "rated", "median_rate")

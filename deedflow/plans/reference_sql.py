@@ -115,3 +115,20 @@ SELECT row_seq,
                         '[^0-9]([0-9]{6})[^0-9]', 1), '')::BIGINT AS buyer_pincode
 FROM deeds
 """
+
+CACHE_HEALTH_SQL = """
+SELECT api_call_input,
+       CASE WHEN count(*) FILTER (located AND manually_corrected = 'Yes') > 0 THEN 'corrected'
+            WHEN count(*) FILTER (located) > 0 THEN 'hit' ELSE 'miss' END AS state,
+       count(*) AS cached_rows
+FROM (SELECT *, project_lat_x IS NOT NULL AND NOT isnan(project_lat_x) AS located FROM geocode_cache)
+GROUP BY api_call_input
+"""
+
+REVIEWER_WORKLOAD_SQL = """
+SELECT reviewer_id, count(*) AS corrections, count(DISTINCT row_seq) AS deeds,
+       CAST(count(project_name) + count(unit_no) + count(property_type_raw) + count(floor_no)
+            + count(net_carpet_area_sqmt) + count(location) AS BIGINT) AS fields
+FROM corrections LEFT JOIN correction_reviewers USING (correction_id)
+GROUP BY reviewer_id
+"""

@@ -55,6 +55,7 @@ TABLES: dict[str, T.StructType] = {
     "corrections": _s(("correction_id", L), ("row_seq", L), ("reviewed_at", TS), ("project_name", S),
                       ("unit_no", S), ("property_type_raw", S), ("floor_no", S), ("net_carpet_area_sqmt", S),
                       ("location", S)),
+    "correction_reviewers": _s(("correction_id", L), ("reviewer_id", L)),
     "model_replies": _s(("reply_id", L), ("row_seq", L), ("attempt", I), ("status", S), ("replied_at", TS),
                         ("reply", S)),
     "geocode_cache": _s(("row_seq", L), ("api_call_input", S), ("project_lat_x", D), ("project_lng_x", D),

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from deedflow.session import tune_session
 
-TABLES = ["deeds", "projects", "corrections", "model_replies", "geocode_cache", "geocoder_answers",
+TABLES = ["deeds", "projects", "corrections", "correction_reviewers", "model_replies", "geocode_cache", "geocoder_answers",
           "village_directory", "deed_types", "floor_words", "sro_offices", "bhk_keywords", "postal_directory"]
 
 

@@ -23,6 +23,8 @@ CASES = [
     (jobs.derive_period_job, ref.TRANSACTION_PERIOD_SQL),
     (jobs.load_raw_deeds_job, ref.USABLE_DEEDS_SQL),
     (jobs.pincode_from_purchaser_job, ref.BUYER_PINCODE_SQL),
+    (jobs.geocode_cache_health_job, ref.CACHE_HEALTH_SQL),
+    (jobs.reviewer_workload_job, ref.REVIEWER_WORKLOAD_SQL),
 ]
 
 
