@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedflow.llm.running import running_total
+from deedflow.llm.stored import stored
 
 BLOCK_WORDS = 64
 MOST_REPEATS = 3
@@ -77,7 +78,8 @@ def words_taken(docs: DataFrame, *carry: Column, doc_id: str = "doc_id", text: s
     document, repeats counted; at most ``most_repeats`` times its size.  Null is a source of its
     own.  Repeated rows count each.  Other columns are not returned.
     """
-    rows = docs.select(F.col(doc_id).alias("__id"), F.col(source).alias("source"), word_count(text).alias("size"), F.struct(F.lit(0), *carry).alias("__carry"))
+    # Stored, as several steps need the sizes and counting words is most of the work.
+    rows = stored(docs.select(F.col(doc_id).alias("__id"), F.col(source).alias("source"), word_count(text).alias("size"), F.struct(F.lit(0), *carry).alias("__carry")), "document-sizes")
     targets = source_targets(rows)
     known = rows.join(targets.withColumnRenamed("source", "__source"), F.col("source").eqNullSafe(F.col("__source"))).drop("source", "__source")
     placed = running_total(known.where("size > 0"), "source_no", ["__id", "size", "__carry"], F.col("size"), "start")
