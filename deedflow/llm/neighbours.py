@@ -1,10 +1,11 @@
 """Near-duplicate vectors by a neighbour graph that is refined through neighbours of neighbours.
 
 The graph starts from chunks of vectors that lie close on random directions.  Each round compares
-the neighbours of every node with each other and keeps the nearest, until no new links turn up.
-Links from the threshold on join nodes to components.  A list may be full of links, so lists are
-then enlarged to the whole component: its members are compared in blocks, and links are counted
-without being written out.
+the neighbours of every node with each other and keeps the nearest, until the lists hold the true
+nearest links of a set of query nodes, or no longer change.  Links from the threshold on join
+nodes to parts.  A list may be full of links or lack some, so an exact search then compares all
+vectors of a label in blocks.  It counts links without writing them out; only those between
+different parts are written, once for each two parts, and join these to components.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ COSINE = 0.98
 NEIGHBOURS = 12
 DIRECTIONS = 8
 CHUNK = 512
-BLOCK = 512
-MOST_ROUNDS = 8
+BLOCK = 4096
+SLICE = 512
+QUERIES = 256
+RECALL = 0.99
 PASSED_ON = 6
 
 
@@ -106,21 +109,66 @@ def _through_neighbours(graph: DataFrame, nodes: DataFrame) -> DataFrame:
     return around.select("around").mapInArrow(join, "node long, other long, near double")
 
 
-def _count_links(members: DataFrame, cosine: float) -> DataFrame:
-    """``node`` and ``n_links`` for the nodes of each ``part``, by comparing blocks of its members."""
-    sizes = members.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    blocks = (members.join(sizes, "part").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-              .groupBy("part", "block").agg(F.collect_list(F.struct("node", "copies", "vector")).alias("rows")))
+def _true_links(nodes: DataFrame, cosine: float) -> DataFrame:
+    """The nearest links of ``QUERIES`` nodes, the first by a hash of their id, from a comparison with all nodes."""
+    queries = nodes.orderBy(F.xxhash64("node"), "node").limit(QUERIES).select(F.xxhash64("group").alias("g"), "node", "vector").toArrow()
+    asked: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    groups = queries.column(0).to_numpy()
+    for group in np.unique(groups):
+        rows = pa.array(np.flatnonzero(groups == group))
+        asked[int(group)] = queries.column(1).take(rows).to_numpy(), _unit(queries.column(2).take(rows))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(batch.num_rows):
-                one, other = (batch.column(c)[k].values for c in (0, 1))
-                links = (_unit(one.field("vector")) @ _unit(other.field("vector")).T >= cosine) @ other.field("copies").to_numpy()
-                yield pa.RecordBatch.from_arrays([one.field("node"), pa.array(links.astype(np.int64))], names=["node", "n"])
-
-    pairs = blocks.select("part", "rows").join(blocks.select("part", F.col("rows").alias("others")), "part").select("rows", "others")
-    return pairs.mapInArrow(count, "node long, n long").groupBy("node").agg((F.sum("n") - 1).alias("n_links"))
+            groups, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            for group in np.unique(groups):
+                if int(group) in asked:
+                    names, x = asked[int(group)]
+                    rows = np.flatnonzero(groups == group)
+                    near = x @ _unit(batch.column(2).take(pa.array(rows))).T
+                    q, k = np.nonzero((near >= cosine) & (names[:, None] != ids[rows]))
+                    yield pa.RecordBatch.from_arrays([pa.array(names[q]), pa.array(ids[rows][k]), pa.array(near[q, k])], names=["node", "other", "near"])
+
+    found = nodes.select(F.xxhash64("group").alias("g"), "node", "vector").mapInArrow(compare, "node long, other long, near double")
+    nearest = Window.partitionBy("node").orderBy(F.desc("near"), "other")
+    return found.withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= NEIGHBOURS).groupBy("node").agg(F.min("near").alias("least"), F.count(F.lit(1)).alias("links"))
+
+
+def _recall(graph: DataFrame, truth: DataFrame) -> float:
+    """The share of the true nearest links that the lists hold; of equally near ones any counts."""
+    held = graph.join(F.broadcast(truth), "node").where(F.col("near") >= F.col("least") - 1e-12).groupBy("node").agg(F.count(F.lit(1)).alias("held"))
+    shares = truth.join(held, "node", "left").agg(F.sum(F.least("links", F.coalesce("held", F.lit(0)))), F.sum("links")).first()
+    return shares[0] / shares[1] if shares[1] else 1.0
+
+
+def _search(placed: DataFrame, cosine: float) -> DataFrame:
+    """Every link of ``placed``, added up: rows with ``node`` and ``n``, its links in two blocks, and rows with two parts (``a``, ``b``) that a link joins."""
+    placed = placed.withColumn("g", F.struct("group"))
+    sizes = placed.groupBy("g").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    block, other = F.col("block"), F.col("other")
+    dealt = (placed.join(sizes, "g").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("g", F.least(block, other).alias("i"), F.greatest(block, other).alias("j"), "block", "node", "copies", "part", "vector"))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        i, j, block = (rows.column(c).to_numpy() for c in ("i", "j", "block"))
+        ids, copies, parts = (rows.column(c).to_numpy() for c in ("node", "copies", "part"))
+        x, one, two = _unit(rows.column("vector")), np.flatnonzero(block == i), np.flatnonzero(block == j)
+        links, joined = np.zeros(len(ids), dtype=np.int64), [np.empty((0, 2), dtype=np.int64)]
+        for at in range(0, len(one), SLICE):
+            some = one[at : at + SLICE]
+            near = x[some] @ x[two].T >= cosine
+            links[some] += near @ copies[two]
+            if i[0] != j[0]:
+                links[two] += copies[some] @ near
+            a, b = np.nonzero(near & (parts[some][:, None] != parts[two]))
+            joined.append(np.unique(np.stack([parts[some][a], parts[two][b]], axis=1), axis=0))
+        pairs = np.unique(np.concatenate(joined), axis=0)
+        some = np.flatnonzero(links)
+        return pa.table({"node": pa.concat_arrays([pa.array(ids[some]), pa.nulls(len(pairs), pa.int64())]), "n": pa.concat_arrays([pa.array(links[some]), pa.nulls(len(pairs), pa.int64())]),
+                         "a": pa.concat_arrays([pa.nulls(len(some), pa.int64()), pa.array(pairs[:, 0])]), "b": pa.concat_arrays([pa.nulls(len(some), pa.int64()), pa.array(pairs[:, 1])])})
+
+    return dealt.groupBy("g", "i", "j").applyInArrow(compare, "node long, n long, a long, b long")
 
 
 def link_vectors(vectors: DataFrame, cosine: float = COSINE, vec_id: str = "vec_id", embedding: str = "embedding", label: str = "label") -> DataFrame:
@@ -132,17 +180,18 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, vec_id: str = "vec_
     link with each other.  Ids must be integers; other columns are not returned.
     """
     nodes = stored(_nodes(vectors, vec_id, embedding, label), "vectors")
-    graph, links = stored(_nearest(_start(nodes)), "neighbours"), -1
-    for _ in range(MOST_ROUNDS):
-        found = graph.where(F.col("near") >= cosine).count()
-        if found == links:
+    graph, truth, before = stored(_nearest(_start(nodes)), "neighbours"), stored(_true_links(nodes, cosine), "query-links"), None
+    while _recall(graph, truth) < RECALL:
+        now = tuple(graph.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "other"))).first())
+        if now == before:
             break
-        links = found
-        graph = stored(_nearest(graph.union(_through_neighbours(graph, nodes))), "neighbours")
-    joined = stored(components(graph.where(F.col("near") >= cosine), "node", "other"), "vector-components")
-    placed = nodes.join(joined, "node", "left").select("node", "group", "copies", "vector", F.coalesce("component", "node").alias("part"))
-    linked = placed.join(joined.select(F.col("component").alias("part")).distinct(), "part", "left_semi").select("part", "node", "copies", "vector")
-    counts = placed.select("node", "copies", "part").join(_count_links(linked, cosine), "node", "left").select("node", "part", F.coalesce("n_links", F.col("copies") - 1).alias("n_links"))
+        before, graph = now, stored(_nearest(graph.union(_through_neighbours(graph, nodes))), "neighbours")
+    joined = components(graph.where(F.col("near") >= cosine), "node", "other")
+    placed = stored(nodes.join(joined, "node", "left").select("node", "group", "copies", "vector", F.coalesce("component", "node").alias("part")), "vector-parts")
+    found = stored(_search(placed, cosine), "vector-links")
+    merged = components(found.where("a is not null"), "a", "b").select(F.col("node").alias("part"), "component")
+    links = found.where("node is not null").groupBy("node").agg((F.sum("n") - 1).alias("n_links"))
+    counts = placed.select("node", "part").join(merged, "part", "left").join(links, "node").select("node", F.coalesce("component", "part").alias("part"), "n_links")
     rows = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(label).alias("l"), F.col(embedding).cast("array<double>").alias("e"))
     of_copies = (rows.join(nodes.where("copies > 1").select(F.col("node").alias("id")), "id", "left_semi").select(F.col("l"), F.col("e"), F.col("id").alias("node")).dropDuplicates(["l", "e"]))
     several = rows.join(of_copies, ["l", "e"]).select("id", "node")

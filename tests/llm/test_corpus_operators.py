@@ -183,3 +183,20 @@ def test_vector_links_match_brute_force(spark):
     links = (unit @ unit.T >= 0.98) & (label[:, None] == label)
     assert [found[i].n_links for i in range(len(x))] == (links.sum(axis=1) - 1).tolist()
     assert all(found[i].component_id == i and found[i].n_links == 0 for i in range(90, 94))
+
+
+def test_vector_groups_that_fill_all_lists_are_joined(spark):
+    # Two groups of 20 near copies each; all links between the groups are farther than those within.
+    r = np.random.default_rng(8)
+    across = np.sqrt(1 - 0.985**2)
+    x = np.concatenate([np.tile([1.0, 0.0], (20, 1)), np.tile([0.985, across], (20, 1))])
+    x = np.concatenate([x, 1e-3 * r.standard_normal((40, 14))], axis=1)
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    found = neighbours.link_vectors(table).collect()
+    assert {(v.n_links, v.component_id) for v in found} == {(39, 0)} and sum(v.kept for v in found) == 1
+
+
+def test_vector_search_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 16)
+    test_vector_groups_that_fill_all_lists_are_joined(spark)
+    test_vector_links_match_brute_force(spark)
