@@ -66,6 +66,13 @@ class Lattice:
         return math.log10(sums[-1]) + scale + self.stop
 
 
+def log10_sum(*logs: float | None) -> float:
+    """The logarithm of a sum from those of its terms, whose size may be out of a number's range; without any term 0."""
+    known = [x for x in logs if x is not None]
+    most = max(known, default=0.0)
+    return most + math.log10(sum(10 ** (x - most) for x in known) or 1.0)
+
+
 def _counts(docs: DataFrame, text: str, training: Column) -> DataFrame:
     """``key``, ``word`` and ``n``, its count in training texts, for every word of all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,8 +136,9 @@ def score_documents(docs: DataFrame, training: Column, ranks_file: str, *carry:
         for batch in batches:
             found = []
             for word, n in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                p = 10 ** max(free + lattice.log10(word), -300) if word else 0.0
-                found.append(math.log10(max(n - DISCOUNT, 0) / max(total, 1) + p or 1.0))
+                counted = math.log10((n - DISCOUNT) / total) if n else None
+                spelled = free + lattice.log10(word) if word else None
+                found.append(log10_sum(counted, spelled))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found, pa.float64())], names=["key", "c", "p"])
 
     scored = stored(words.mapInArrow(scores, "key long, c long, p double"), "word-scores")

@@ -200,3 +200,10 @@ def test_vector_search_over_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK", 16)
     test_vector_groups_that_fill_all_lists_are_joined(spark)
     test_vector_links_match_brute_force(spark)
+
+
+def test_long_unseen_words_get_their_whole_probability(spark):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    table = spark.createDataFrame([(0, "some plain words"), (1, "漢字" * 500), (2, "漢字" * 1000)], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in likelihood.score_documents(table, table.doc_id == 0, ranks).collect()}
+    assert score[1] < -1000 and score[2] == pytest.approx(2 * score[1], rel=0.05)
