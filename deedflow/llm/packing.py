@@ -32,8 +32,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 class Encoder(dict):
     """Texts to token ids as little-endian 32-bit bytes; a dictionary of words seen before.
 
-    No token holds a space after another character, so a text without double spaces can be cut
-    at its spaces and each word encoded once.
+    Only tokens with double spaces or with no-break spaces between spaces hold a space after
+    another character.  A text without either can be cut at its spaces and each word encoded once.
     """
 
     def __init__(self, ranks: bytes) -> None:
@@ -50,7 +50,7 @@ class Encoder(dict):
         return np.array(self.bpe.encode_ordinary(text), dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        if "  " in text:
+        if "  " in text or " \u00a0 " in text:
             return self.whole(text)
         first, *rest = text.split(" ")
         return self.whole(first) + b"".join([self[word] for word in rest])

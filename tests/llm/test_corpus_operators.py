@@ -207,3 +207,13 @@ def test_long_unseen_words_get_their_whole_probability(spark):
     table = spark.createDataFrame([(0, "some plain words"), (1, "漢字" * 500), (2, "漢字" * 1000)], "doc_id long, text string")
     score = {r.doc_id: r.score for r in likelihood.score_documents(table, table.doc_id == 0, ranks).collect()}
     assert score[1] < -1000 and score[2] == pytest.approx(2 * score[1], rel=0.05)
+
+
+def test_no_break_spaces_between_spaces_are_encoded_whole():
+    folder = os.environ["TOKENIZER_DIR"]
+    encode = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as ranks:
+        encoder = packing.Encoder(ranks.read())
+    for n in range(1, 20):
+        for text in ("a" + " \u00a0" * n + " b", "a" + " \u00a0" * n + "b", " \u00a0" * n, "a" + "\u00a0 " * n + "b"):
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encode(text, add_special_tokens=False).ids
