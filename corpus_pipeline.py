@@ -1,6 +1,7 @@
 """From raw documents to packed training windows, one stored stage after another.
 
-1. language: documents in which no language can be identified go.
+1. language: documents in which no language can be identified go; if no document has a known
+   language to learn from, only those without a letter.
 2. exact copies: one document of each text stays.
 3. near copies: one document of each group of near duplicates stays.
 4. mix: sources are mixed to their target weights; a document may go or come several times.

@@ -141,12 +141,16 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], *carry: Column, d
 
 
 def drop_unidentified(docs: DataFrame, profiles: dict[str, np.ndarray], text: str = "text") -> DataFrame:
-    """``docs`` without the rows whose language is ``und``; all columns stay."""
+    """``docs`` without the rows whose language is ``und``; all columns stay.
+
+    Without any profile no language can be told, so only rows without a letter go.
+    """
     place = docs.columns.index(text)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Profiles(profiles)
+        identified = (lambda body: known.predict(body)[0] != UNKNOWN) if profiles else (lambda body: any(map(str.isalpha, body or "")))
         for batch in batches:
-            yield batch.filter(pa.array([known.predict(body.as_py())[0] != UNKNOWN for body in batch.column(place)], pa.bool_()))
+            yield batch.filter(pa.array([identified(body.as_py()) for body in batch.column(place)], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

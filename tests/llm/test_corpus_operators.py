@@ -217,3 +217,8 @@ def test_no_break_spaces_between_spaces_are_encoded_whole():
     for n in range(1, 20):
         for text in ("a" + " \u00a0" * n + " b", "a" + " \u00a0" * n + "b", " \u00a0" * n, "a" + "\u00a0 " * n + "b"):
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encode(text, add_special_tokens=False).ids
+
+
+def test_texts_stay_when_no_language_is_known(spark):
+    table = spark.createDataFrame([(0, "a plain text", None), (1, "12 ...", None), (2, None, None), (3, "漢字", None)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in language.drop_unidentified(table, language.language_profiles(table)).collect()) == [0, 3]
