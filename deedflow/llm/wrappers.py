@@ -46,6 +46,7 @@ class Block:
     path: tuple[str, ...]
     text: str
     aside: bool
+    nested: int  # number of the element marked as aside around the text's article, else 0
 
 
 def _marks(tag: str) -> set[str]:
@@ -56,15 +57,16 @@ def parse(page: str | None) -> tuple[list[str], list[Block]]:
     """A page's token stream, with texts as ``#text``, and its blocks of text with their element path."""
     stream: list[str] = []
     blocks: list[Block] = []
-    stack: list[tuple[str, bool]] = []
+    stack: list[tuple[str, int, int]] = []  # name, number of the aside element it is in, and ``nested``
     parts: list[str] = []
+    marked = 0
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
             stream.append("#text")
-            blocks.append(Block(tuple(name for name, _ in stack if name not in INLINE), text, bool(stack) and stack[-1][1]))
+            blocks.append(Block(tuple(name for name, *_ in stack if name not in INLINE), text, bool(stack and stack[-1][1]), stack[-1][2] if stack else 0))
 
     for m in _TOKEN.finditer(page or ""):
         token = m[0]
@@ -90,9 +92,15 @@ def parse(page: str | None) -> tuple[list[str], list[Block]]:
                 at = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] not in INLINE), None)
                 if at is not None and stack[at][0] == "p":
                     del stack[at:]
-            within = bool(stack) and stack[-1][1]
-            title = tag == "header" and any(e in ARTICLE for e, _ in stack)
-            stack.append((tag, within or tag in ASIDE and not title or tag not in ("html", "body", *ARTICLE) and not title and not ASIDE_MARKS.isdisjoint(_marks(token))))
+            within, nested = stack[-1][1:] if stack else (0, 0)
+            if within and tag in ARTICLE and ASIDE.isdisjoint(e for e, *_ in stack):
+                # Only a name marks what is around it, and names such as "with-sidebar" also mark the whole page.
+                within, nested = 0, within
+            title = tag == "header" and any(e in ARTICLE for e, *_ in stack)
+            if tag in ASIDE and not title or tag not in ("html", "body", *ARTICLE) and not title and not ASIDE_MARKS.isdisjoint(_marks(token)):
+                marked += 1
+                within = marked
+            stack.append((tag, within, nested))
     flush()
     return stream, blocks
 
@@ -143,7 +151,7 @@ def infer_wrapper(pages: list[str]) -> tuple[str, str, list[str]]:
     size: Counter[tuple[str, ...]] = Counter()
     for _, blocks in parsed:
         for b in blocks:
-            if not b.aside and (b.path, b.text) not in fixed:
+            if not b.aside and not b.nested and (b.path, b.text) not in fixed:
                 for depth in range(1, len(b.path) + 1):
                     size[b.path[:depth]] += len(b.text)
     most = max(size.values(), default=0)
@@ -153,11 +161,19 @@ def infer_wrapper(pages: list[str]) -> tuple[str, str, list[str]]:
 
 
 def main_text(page: str | None, root: str | None, fixed: list[str] | None) -> str:
-    """The blocks under the wrapper's root; on a page without that element, those of the article, else of the page."""
+    """The blocks of the article; on a page without one, those under the wrapper's root, else of the page.
+
+    Of the elements marked as aside, the one with the longest articles counts if these are longer than all changing text outside.
+    """
+    constant = set(fixed or ())
     blocks = [b for b in parse(page)[1] if not b.aside]
+    size: Counter[int] = Counter()
+    for b in blocks:
+        size[b.nested] += len(b.text) * (b.nested > 0 or b.text not in constant)
+    longest = max(size, key=size.__getitem__, default=0)
+    blocks = [b for b in blocks if b.nested in (0, longest)]
     path = tuple(root.split("/")) if root else ()
     inside = [b for b in blocks if not ARTICLE.isdisjoint(b.path)] or [b for b in blocks if path and b.path[: len(path)] == path] or blocks
-    constant = set(fixed or ())
     return "\n\n".join(b.text for b in inside if b.text not in constant or not ARTICLE.isdisjoint(b.path))
 
 

@@ -222,3 +222,12 @@ def test_no_break_spaces_between_spaces_are_encoded_whole():
 def test_texts_stay_when_no_language_is_known(spark):
     table = spark.createDataFrame([(0, "a plain text", None), (1, "12 ...", None), (2, None, None), (3, "漢字", None)], "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in language.drop_unidentified(table, language.language_profiles(table)).collect()) == [0, 3]
+
+
+@pytest.mark.parametrize("around", ["class='content with-sidebar'", "id=no-header"])
+def test_article_within_a_marked_element(around):
+    article = "<article><h1>Title</h1><p>A first paragraph.</p><div class=share>Share this</div></article>"
+    teaser = "<div class=related><article>Read on</article></div>"
+    assert wrappers.main_text(f"<body><div>Paper</div><div {around}>{article}{teaser}</div></body>", None, None).startswith("Title\n\nA first paragraph.")
+    assert wrappers.main_text(f"<body><main><h2>News</h2><div {around}>{article}</div>{teaser}</main></body>", None, None) == "News\n\nTitle\n\nA first paragraph."
+    assert wrappers.main_text(f"<body>{article}{teaser}</body>", None, None) == "Title\n\nA first paragraph."
