@@ -2,8 +2,9 @@
 
 A disguised span is read as a noisy channel: each character may stand for several letters, for
 none, or repeat the one before.  A Viterbi search over that lattice finds the letters that a
-character trigram model of the corpus likes best.  The document is then scored on its words and
-the restored ones.
+character trigram model of the corpus likes best.  Letters set apart by spaces show no word
+boundaries, so a second search places these where the commonest words result.  The document is
+then scored on its words and the restored ones.
 
 A word counts as a whole and by its first letters, so that inflected and compound words share
 evidence.  Features are those whose document counts differ between the labels beyond chance.
@@ -26,28 +27,50 @@ SAMPLE_ROWS = 20_000
 FEATURES = 3_000
 LEAST_EVIDENCE = 20.0
 TRIGRAMS = 30_000
+WORDS = 30_000
+LONGEST_WORD = 30
 STEMS = (4, 5, 6)
 CACHED_WORDS = 200_000
-LONGEST_TOKEN = 60
 # Letters that digits and signs stand for in disguised words.
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
+# Signs at the ends of a word that stand for no letter, and those that may.
+SILENT, MARKS = "?.,;:*&%#-_'\"()", "!|+$"
 SIGN_COST, KEPT_REPEAT_COST = -0.5, -1.0
+UNSEEN_PAIR = math.log(0.1 / 10)
 _WORD = re.compile(r"[^\W\d_]+")
 _SPACED = re.compile(r"(?<!\S)\S(?: +\S){3,}(?!\S)")
-_DISGUISED = re.compile(r"[^\W\d_][0-9@$!|+.\-_*]+[^\W\d_]|^[0-9@$!|+]+[^\W\d_]|([^\W\d_])\1\1")
+_DISGUISED = re.compile(r"[^\W\d_][0-9@$!|+.\-_*]+[^\W\d_]|^[0-9@$!|+]+[^\W\d_]|[^\W\d_][0-9@$!|+]+$|([^\W\d_])\1\1")
 
 
 class LetterModel:
-    """Log-probability of a letter after the two before it."""
+    """Log-probability of a letter after the two before it, and of words, for letters without word boundaries."""
 
-    def __init__(self, trigrams: dict[int, int]) -> None:
-        self.counts, self.before = trigrams, defaultdict(int)
+    def __init__(self, trigrams: dict[int, int], words: dict[str, int]) -> None:
+        total = sum(words.values()) + 1
+        self.words, self.unknown = {word: math.log(n / total) for word, n in words.items()}, -math.log(total)
+        before: defaultdict[int, int] = defaultdict(int)
         for gram, n in trigrams.items():
-            self.before[gram >> 21] += n
+            before[gram >> 21] += n
+        self.seen = {gram: math.log((n + 0.1) / (before[gram >> 21] + 10)) for gram, n in trigrams.items()}
+        self.unseen = {pair: math.log(0.1 / (n + 10)) for pair, n in before.items()}
 
     def log(self, before: tuple[int, int], letter: int) -> float:
         pair = before[0] << 21 | before[1]
-        return math.log((self.counts.get(pair << 21 | letter, 0) + 0.1) / (self.before.get(pair, 0) + 10))
+        found = self.seen.get(pair << 21 | letter)
+        return self.unseen.get(pair, UNSEEN_PAIR) if found is None else found
+
+    def split(self, letters: str) -> list[str]:
+        """The likeliest words that ``letters`` join to; an unknown word is a tenth as likely with each letter more."""
+        best = [(0.0, 0)]
+        for end in range(1, len(letters) + 1):
+            best.append(max((best[start][0] + self.words.get(letters[start:end], self.unknown + (start - end) * math.log(10)), start)
+                            for start in range(max(0, end - LONGEST_WORD), end)))
+        found, end = [], len(letters)
+        while end:
+            start = best[end][1]
+            found.append(letters[start:end])
+            end = start
+        return found
 
 
 def readings(span: str) -> list[list[tuple[str, float]]]:
@@ -64,32 +87,40 @@ def readings(span: str) -> list[list[tuple[str, float]]]:
 
 def restore(span: str, model: LetterModel) -> str:
     """The likeliest letters of a disguised span."""
-    best: dict[tuple[int, int], tuple[float, str]] = {(BOUNDARY, BOUNDARY): (0.0, "")}
+    best: dict[tuple[int, int], tuple[float, tuple]] = {(BOUNDARY, BOUNDARY): (0.0, ())}
     for choices in [*readings(span), [(chr(BOUNDARY), 0.0)]]:
-        reached: dict[tuple[int, int], tuple[float, str]] = {}
-        for state, (score, text) in best.items():
+        reached: dict[tuple[int, int], tuple[float, tuple]] = {}
+        for state, (score, path) in best.items():
             for letters, cost in choices:
                 at, total = state, score + cost
                 for letter in map(ord, letters):
                     total += model.log(at, letter)
                     at = at[1], letter
                 if at not in reached or total > reached[at][0]:
-                    reached[at] = total, text + letters
+                    reached[at] = total, (path, letters)
         best = reached
-    return max(best.values())[1].rstrip(chr(BOUNDARY))
+    path, found = max(best.values(), key=lambda b: b[0])[1], []
+    while path:
+        path, letters = path
+        found.append(letters)
+    return "".join(reversed(found)).rstrip(chr(BOUNDARY))
 
 
 def token_words(token: str, model: LetterModel) -> set[str]:
-    """The words in a token without white space, and its letters restored if they look disguised."""
-    found = set(_WORD.findall(token))
-    if len(token) < LONGEST_TOKEN and _DISGUISED.search(token):
-        found.add(restore(token.strip("!?.,;:*$&%#+-_|'\"()"), model))
+    """The words in a token without white space, and its letters restored if they look disguised.
+
+    A mark at either end may stand for a letter or for itself, so both are read.
+    """
+    found, bare = set(_WORD.findall(token)), token.strip(SILENT)
+    if _DISGUISED.search(bare):
+        ends = {bare, bare.rstrip("!"), bare.rstrip(MARKS)}
+        found.update(restore(t, model) for t in ends | {t.lstrip(MARKS) for t in ends} if _DISGUISED.search(t))
     return found
 
 
 def spaced_words(text: str, model: LetterModel) -> set[str]:
     """Words whose letters are set apart by spaces."""
-    return {restore(m[0], model) for m in _SPACED.finditer(text) if len(m[0]) < LONGEST_TOKEN}
+    return {word for m in _SPACED.finditer(text) for word in model.split(restore(m[0], model))}
 
 
 def words_in(text: str | None, model: LetterModel) -> set[str]:
@@ -135,12 +166,11 @@ class Classifier:
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", doc_id: str = "doc_id", text: str = "text") -> Classifier:
-    """A classifier from at most ``SAMPLE_ROWS`` of the rows of ``labels`` (0 or 1); letters are counted over all of ``docs``.
+    """A classifier from at most ``SAMPLE_ROWS`` of the rows of ``labels`` (0 or 1); letters are counted over all of ``docs``, words over those rows.
 
     Without any labelled row every text gets 0.5.
     """
     grams = gram_totals(docs, text, F.lit("all")).where(F.col("gram") >= 1 << 42).orderBy(F.desc("n"), "gram").limit(TRIGRAMS).toPandas()
-    letters = LetterModel(dict(zip(grams["gram"].tolist(), grams["n"].tolist())))
     sample = (labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
               .orderBy(F.xxhash64("id"), "label").limit(SAMPLE_ROWS))
 
@@ -154,6 +184,9 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", doc_id: str
 
     # At most SAMPLE_ROWS ids, so the sample can always be broadcast.
     known = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(sample), "id").select("label", "text")
+    words = (known.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")).where(F.length("word").between(1, LONGEST_WORD))
+             .groupBy("word").count().orderBy(F.desc("count"), "word").limit(WORDS).collect())
+    letters = LetterModel(dict(zip(grams["gram"].tolist(), grams["n"].tolist())), {r["word"]: r["count"] for r in words})
     counts = known.mapInArrow(count, "feature string, with_1 long, with_0 long").groupBy("feature").agg(F.sum("with_1").alias("with_1"), F.sum("with_0").alias("with_0")).persist()
     everything = counts.where("feature = ''").first()
     all_1, all_0 = (everything["with_1"], everything["with_0"]) if everything else (0, 0)

@@ -224,6 +224,17 @@ def test_texts_stay_when_no_language_is_known(spark):
     assert sorted(r.doc_id for r in language.drop_unidentified(table, language.language_profiles(table)).collect()) == [0, 3]
 
 
+def test_disguise_at_word_ends_and_in_long_runs(spark):
+    # Made-up texts: one mild insult marks the documents labelled 1.
+    texts = ["what a stupid idea", "a nice day for all", "an idea for the day"] * 30
+    hidden = ["$tupid", "so ($tup1d)!", "stup1d+", "5tup!d!", "a s t u p i d", "a s t u p i d i d e a f o r a l l " + "a n i c e d a y " * 9, "-" * 70 + "stup1d"]
+    fair = ["a n i c e d a y", "nice!", "a n i c e d a y f o r a l l " * 9]
+    docs = spark.createDataFrame(list(enumerate(texts + hidden + fair)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(90)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs, toxicity.train(docs, labels)).collect()}
+    assert [scores[90 + k] for k in range(len(hidden + fair))] == [1] * len(hidden) + [0] * len(fair)
+
+
 @pytest.mark.parametrize("around", ["class='content with-sidebar'", "id=no-header"])
 def test_article_within_a_marked_element(around):
     article = "<article><h1>Title</h1><p>A first paragraph.</p><div class=share>Share this</div></article>"
