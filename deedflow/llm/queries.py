@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.llm import exact_dedup, language, likelihood, mixing, near_dedup, neighbours, packing, sharding, toxicity, wrappers
+from deedflow.llm import exact_dedup, language, likelihood, mixing, near_dedup, neighbours, packing, quality, sharding, toxicity, wrappers
 from deedflow.sources.tables import table_path
 
 
@@ -74,6 +74,13 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model, held_out.alias("held_out")).select("doc_id", "held_out", "score", "predicted")
 
 
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, with labels learned only from documents whose fold of 5 isn't 0."""
+    docs, held_out = _read(spark, data_dir, "documents"), F.coalesce(_remainder(5) == 0, F.lit(False))
+    model = quality.train(docs, _read(spark, data_dir, "labels").where(~held_out))
+    return quality.score_quality(docs, model, held_out.alias("held_out")).select("doc_id", "held_out", "score", "predicted")
+
+
 def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return wrappers.extract_main_text(_read(spark, data_dir, "pages"))

@@ -2,17 +2,18 @@
 
 Every word has a prefix of its three rarest pairs and in it two pivots that don't overlap, so
 one inserted, deleted or replaced letter spares one pivot.  Of two near words, the one whose
-prefix ends with the rarer pair has that pivot within the other's prefix, at the same distance
-from the word's start or end.  The words also agree but for a short stretch on one side of the
-pivot, so the join is on the pivot's place and the text outside that stretch.  Words with the
-same key hence differ in a few letters only, which keeps even the largest groups small.
+prefix ends with the rarer pair has that pivot within the other's prefix, at the same place but
+for one letter.  The words also agree outside a short stretch, so the join is on the pivot and on
+the letters before and after that stretch.  Words with the same key hence differ in a few
+letters only, which keeps even the largest groups small.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from os.path import commonprefix
 from zlib import crc32
 
 import pyarrow as pa
@@ -51,63 +52,53 @@ def word_counts(docs: DataFrame, text: str = "text", shortest: int = 7, least: i
 
 def pair_ranks(words: DataFrame) -> dict[bytes, int]:
     """Every pair of letters with its rank, the rarest first: at most 8,100 pairs of the 90 lower-case letters."""
-    starts = F.sequence(F.lit(1), F.length("word") - 1)
-    pairs = words.select(F.explode(F.transform(starts, lambda i: F.substring("word", i, F.lit(2)))).alias("pair"))
-    return {r["pair"].encode("latin-1"): rank for rank, r in enumerate(pairs.groupBy("pair").count().orderBy("count", "pair").collect())}
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter = Counter()
+        for batch in batches:
+            for word in batch.column(0).to_pylist():
+                seen.update(map(str.__add__, word, word[1:]))
+        yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], names=["pair", "n"])
 
+    pairs = words.select("word").mapInArrow(count, "pair string, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return {r["pair"].encode("latin-1"): rank for rank, r in enumerate(pairs.orderBy("n", "pair").collect())}
 
-def prefix_and_pivots(word: bytes, ranks: dict[bytes, int]) -> tuple[list[int], tuple[int, int], int]:
-    """The places of the rarest pairs, of the two pivots among them, and the rank that the prefix ends with.
 
-    All places of the last pair belong to the prefix.  The pivots are the two disjoint pairs with the
-    lowest ranks in total: walking along the word, the best pivot so far is combined with each later place.
+def prefix_and_pivots(word: bytes, ranks: dict[bytes, int]) -> tuple[set[int], tuple[int, int], int]:
+    """The ranks of the rarest pairs, those of the two pivots among them, and the rank that the prefix ends with.
+
+    The pivots are the two disjoint pairs with the lowest ranks in total: walking along the word, the
+    best pivot so far is combined with each later place.
     """
     ranked = [ranks[word[i:i + 2]] for i in range(len(word) - 1)]
     last = sorted(ranked)[PREFIX - 1]
-    prefix = [i for i, rank in enumerate(ranked) if rank <= last]
-    best, first, waiting = None, None, []
-    for at in prefix:
-        while waiting and waiting[0] <= at - 2:
-            ready = waiting.pop(0)
-            first = ready if first is None or ranked[ready] < ranked[first] else first
-        if first is not None and (best is None or ranked[first] + ranked[at] < best[0]):
-            best = ranked[first] + ranked[at], (first, at)
-        waiting.append(at)
-    return prefix, best[1], last
-
-
-def stretches(length: int, at: int) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """The stretches that may hold the difference, before and after the pair at ``at`` in a word of ``length``.
-
-    They are longer in longer words, so that no word has many.  A side without letters has one empty stretch.
-    """
+    best, first, waiting = None, None, None
+    for at, rank in enumerate(ranked):
+        # ``first`` is the lowest rank that ends before this place, ``waiting`` that of the place before.
+        mine = rank if rank <= last else None
+        if mine is not None and first is not None and (best is None or first + mine < sum(best)):
+            best = first, mine
+        first, waiting = min((r for r in (first, waiting) if r is not None), default=None), mine
+    return {rank for rank in ranked if rank <= last}, best, last
+
+
+def stretches(length: int) -> list[tuple[int, int]]:
+    """The stretches of a word of ``length`` that may hold the difference, longer in longer words so that no word has many."""
     step = 3 + length // 12
-    cut = lambda start, end: [(i, min(i + step, end)) for i in range(start, end, step)] or [(start, start)]
-    return cut(0, at), cut(at + 2, length)
+    return [(i, min(i + step, length)) for i in range(0, length, step)]
 
 
-def _key(word: bytes, until: int, since: int, length: int, at: int) -> int:
-    """A signed 64-bit key of the pair's place and the letters outside a stretch."""
-    return (crc32(word[:until], at) - (1 << 31)) << 32 | crc32(word[since:], length)
+def keys_of(word: bytes, pairs: Iterable[int], longer: int = 0) -> set[int]:
+    """Signed 64-bit keys of each pair with the letters outside each stretch, as in a near word that has ``longer`` letters more."""
+    size = len(word) + longer
+    outside = [(word[:start], word[end - longer:]) for start, end in stretches(size) if end - longer >= start]
+    return {(crc32(left, pair) - (1 << 31)) << 32 | crc32(right, size) for left, right in outside for pair in pairs}
 
 
-def index_keys(word: bytes, prefix: list[int]) -> set[int]:
-    """The keys under which other words' pivots find this word."""
-    size = len(word)
-    return {_key(word, start, end, size, at) for at in prefix for side in stretches(size, at) for start, end in side}
-
-
-def pivot_keys(word: bytes, pivots: tuple[int, int]) -> set[int]:
-    """The keys of all words that may differ by one letter and keep one of the pivots."""
-    found = set()
-    for longer in (-1, 0, 1):
-        size = len(word) + longer
-        for pivot in pivots:
-            # A letter more or less before the pivot moves it.
-            for side, at in enumerate((pivot + longer, pivot)):
-                if 0 <= at <= size - 2:
-                    found |= {_key(word, start, end - longer, size, at) for start, end in stretches(size, at)[side] if end - longer >= start}
-    return found
+def one_letter_apart(a: str, b: str) -> bool:
+    """Whether one inserted, deleted or replaced letter turns ``a`` into ``b``."""
+    short, long = sorted((a, b), key=len)
+    same = len(commonprefix((a, b)))
+    return a != b and short[same + (len(a) == len(b)):] == long[same + 1:]
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -121,7 +112,7 @@ def near_words(words: DataFrame) -> DataFrame:
                 for row, word in enumerate(batch.column(0).to_pylist()):
                     letters = word.encode("latin-1")
                     prefix, pivots, last = prefix_and_pivots(letters, ranks)
-                    mine = pivot_keys(letters, pivots) if of_pivots else index_keys(letters, prefix)
+                    mine = set().union(*(keys_of(letters, pivots, longer) for longer in (-1, 0, 1))) if of_pivots else keys_of(letters, prefix)
                     found.extend(mine)
                     rows.extend([row] * len(mine))
                     lasts.extend([last] * len(mine))
@@ -130,11 +121,16 @@ def near_words(words: DataFrame) -> DataFrame:
                                                  names=["key", "word", "n", "last"])
         return run
 
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(list(map(one_letter_apart, batch.column(0).to_pylist(), batch.column(2).to_pylist())), pa.bool_()))
+
     kind = "key long, word string, n long, last int"
     a = words.select("word", "n").mapInArrow(keys(True), kind).toDF("key", "a", "n_a", "last_a")
     b = words.select("word", "n").mapInArrow(keys(False), kind).toDF("key", "b", "n_b", "last_b")
     once = (F.col("last_a") < F.col("last_b")) | ((F.col("last_a") == F.col("last_b")) & (F.col("a") < F.col("b")))
-    return a.join(b, "key").where(once & (F.levenshtein("a", "b", 1) == 1)).select("a", "n_a", "b", "n_b").distinct()
+    candidates = a.join(b, "key").where(once).select("a", "n_a", "b", "n_b").distinct()
+    return candidates.mapInArrow(confirm, candidates.schema)
 
 
 def last_forms(forms: DataFrame) -> DataFrame:
