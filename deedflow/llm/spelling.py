@@ -26,6 +26,7 @@ from deedflow.llm.stored import stored
 LETTERS = "A-Za-zÀ-ÿ"
 PREFIX = 3
 COUNTED_WORDS = 200_000
+LONG_WORD = 1_000
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
@@ -123,13 +124,16 @@ def near_words(words: DataFrame) -> DataFrame:
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(list(map(one_letter_apart, batch.column(0).to_pylist(), batch.column(2).to_pylist())), pa.bool_()))
+            pairs = zip(batch.column(0).to_pylist(), batch.column(2).to_pylist())
+            yield batch.filter(pa.array([len(a) <= LONG_WORD or one_letter_apart(a, b) for a, b in pairs], pa.bool_()))
 
     kind = "key long, word string, n long, last int"
     a = words.select("word", "n").mapInArrow(keys(True), kind).toDF("key", "a", "n_a", "last_a")
     b = words.select("word", "n").mapInArrow(keys(False), kind).toDF("key", "b", "n_b", "last_b")
     once = (F.col("last_a") < F.col("last_b")) | ((F.col("last_a") == F.col("last_b")) & (F.col("a") < F.col("b")))
-    candidates = a.join(b, "key").where(once).select("a", "n_a", "b", "n_b").distinct()
+    # Spark's distance takes time in the square of the length, so very long words are left to ``confirm``.
+    likely = F.when(F.length("a") > LONG_WORD, True).otherwise(F.levenshtein("a", "b", 1) == 1)
+    candidates = a.join(b, "key").where(once & likely).select("a", "n_a", "b", "n_b").distinct()
     return candidates.mapInArrow(confirm, candidates.schema)
 
 
