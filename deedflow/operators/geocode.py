@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.operators.keyed import first_per_key, global_positions
+from deedflow.operators.keyed import first_per_key, global_positions, in_rounds
 
 ANSWER_SCHEMA = "address string, status string, lat double, lng double"
 
@@ -64,26 +64,49 @@ def geocode(pending: DataFrame, client_factory: Callable[[], object], partitions
     """Ask the service once per pending address: ``status`` hit, miss or error, with coordinates.
 
     ``client_factory`` runs on the executor and returns an object whose ``lookup(addresses)``
-    takes a list of addresses and returns ``(lat, lng)`` pairs, ``None`` for a miss.  An error
-    affects only its batch, whose addresses get status ``error``.
+    takes a list of addresses and returns ``(lat, lng)`` pairs, ``None`` for a miss.  A batch that
+    fails is halved until the failing addresses are alone; only they get status ``error``.
     """
     addrs = pending.select("address").distinct()
 
+    def answers(client, addresses: list[str]) -> list[tuple]:
+        try:
+            found = client.lookup(addresses)
+            return [(a, "hit", float(x[0]), float(x[1])) if x is not None else (a, "miss", None, None)
+                    for a, x in zip(addresses, found, strict=True)]
+        except Exception:
+            if len(addresses) == 1:
+                return [(addresses[0], "error", None, None)]
+            half = len(addresses) // 2
+            return answers(client, addresses[:half]) + answers(client, addresses[half:])
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
         for batch in batches:
-            addresses = batch["address"].tolist()
-            try:
-                answers = client.lookup(addresses)
-                rows = [(a, "hit", float(x[0]), float(x[1])) if x is not None else (a, "miss", None, None)
-                        for a, x in zip(addresses, answers)]
-            except Exception:
-                rows = [(a, "error", None, None) for a in addresses]
-            yield pd.DataFrame(rows, columns=["address", "status", "lat", "lng"])
+            yield pd.DataFrame(answers(client, batch["address"].tolist()), columns=["address", "status", "lat", "lng"])
 
     return addrs.repartition(partitions, "address").mapInPandas(run, ANSWER_SCHEMA)
 
 
+def geocode_in_rounds(pending: DataFrame, client_factory: Callable[[], object], path: str, partitions: int = 8,
+                      round_size: int = 50_000) -> DataFrame:
+    """:func:`geocode` for addresses without a hit or miss under ``path``, stored there round by round.
+
+    A run that is stopped loses one round at most, and the next one asks only for the rest and for
+    earlier errors.  Returns one answer for each of ``pending``.
+    """
+    spark = pending.sparkSession
+    stored = lambda: spark.read.schema(ANSWER_SCHEMA).parquet(path)
+    # Creates the table if there is none yet.
+    spark.createDataFrame([], ANSWER_SCHEMA).write.mode("append").parquet(path)
+    wanted = pending.select("address").where(F.col("address").isNotNull()).distinct()
+    left = wanted.join(stored().where(F.col("status") != "error"), "address", "left_anti")
+    for asked in in_rounds(left, "address", round_size, "address_rounds"):
+        geocode(asked, client_factory, partitions).write.mode("append").parquet(path)
+    best = stored().withColumn("_order", F.struct(F.col("status") == "error", "status", "lat", "lng"))
+    return first_per_key(best, ["address"], "_order", keep=["status", "lat", "lng"]).join(wanted, "address", "left_semi")
+
+
 def apply_answers(deeds: DataFrame, answers: DataFrame, address_col: str = "address") -> DataFrame:
     """A hit replaces both coordinates of every deed with that address."""
     hits = answers.where(F.col("status") == "hit").select(

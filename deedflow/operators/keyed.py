@@ -13,10 +13,11 @@ execution on the real size at run time.  A larger table is joined by a shuffle j
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -85,3 +86,22 @@ def global_positions(df: DataFrame, order: Sequence[Column], partitions: int | N
     out = ranked.join(F.broadcast(offsets), "_part")
     return out.withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + local + 1).cast("bigint")) \
         .drop("_mid", "_part", "_offset")
+
+
+def in_rounds(requests: DataFrame, key: str, size: int, name: str) -> Iterator[DataFrame]:
+    """``requests`` in rounds of at most ``size`` distinct keys; rows with the same key share a round.
+
+    The rounds are fixed in a stored table first, so that later changes to whatever ``requests``
+    was derived from don't move any row.  Each round reads its own folder only.
+    """
+    from deedflow.session import work_path
+    if size < 1:
+        raise ValueError("a round needs room for at least one request")
+    spark, path = requests.sparkSession, work_path(requests.sparkSession, name, unique=True)
+    placed = global_positions(requests.select(key).distinct(), [F.col(key)], name="_place")
+    number = F.floor((F.col("_place") - 1) / size).cast("int")
+    requests.join(placed.select(key, number.alias("_round")), key).write.partitionBy("_round").parquet(path)
+    stored = spark.read.schema(T.StructType([*requests.schema.fields, T.StructField("_round", T.IntegerType())])).parquet(path)
+    last = stored.agg(F.max("_round")).first()[0]
+    for n in range(0 if last is None else last + 1):
+        yield stored.where(F.col("_round") == n).drop("_round")

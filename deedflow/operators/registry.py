@@ -9,14 +9,19 @@ deed with every registry row.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.functions.text import normalise_key, strip_ws
+from deedflow.functions.text import collapse_ws, normalise_key, strip_ws
 from deedflow.operators.keyed import first_per_key, global_positions
 
 UNREGISTERED_FIRST_NUMBER = 101
 UNREGISTERED_TAG = "nr"
+VILLAGE_PARTS = 8
+# Above any 64-bit id.
+ID_RANGE = Decimal(10**19)
 
 
 def filter_registry(projects: DataFrame) -> DataFrame:
@@ -45,7 +50,7 @@ def registry_aliases(registry: DataFrame) -> DataFrame:
 
     ``aliases_text`` counts only when it starts with ``[``; it is read as a list of quoted names.
     """
-    listed = F.when(F.col("aliases_text").startswith("["), F.from_json("aliases_text", "array<string>"))
+    listed = _listed_locations(F.col("aliases_text"))
     rows = (registry.where(F.col("name_key").isNotNull())
             .select("name_key", "index", "project_lat", "project_lng", F.explode(listed).alias("alias"))
             .withColumn("alias", strip_ws(F.col("alias")))
@@ -53,6 +58,51 @@ def registry_aliases(registry: DataFrame) -> DataFrame:
     return first_per_key(rows, ["name_key", "alias"], "index", keep=["index", "project_lat", "project_lng"])
 
 
+def _listed_locations(aliases_text):
+    """The alternative locations of a registry row; text that doesn't start with ``[`` lists none."""
+    return F.when(aliases_text.startswith("["), F.from_json(aliases_text, "array<string>"))
+
+
+def suggest_links(unlinked: DataFrame, registry: DataFrame) -> DataFrame:
+    """For each name and village of ``unlinked`` sales, the project of that village with the most similar name.
+
+    ``unlinked`` has ``name_key`` and ``village_key``; rows where one is null are left out.
+    ``registry`` comes from :func:`dedupe_registry`; a project counts for its location and its
+    alternative ones.  Similar means the fewest letters to insert, delete or replace, whatever
+    the case and the width of gaps; ties go to the lowest id.
+
+    The first comparison is with projects that start alike.  Its best distance limits how much
+    longer or shorter a better name can be, so the second joins only names of such lengths.  A
+    village's projects are split into parts, so that a large village isn't one task.
+    """
+    plain = lambda name: F.lower(collapse_ws(name))
+    names = (unlinked.where(F.col("name_key").isNotNull() & F.col("village_key").isNotNull())
+             .groupBy("name_key", "village_key").agg(F.count(F.lit(1)).alias("sales"))
+             .withColumn("_name", plain("name_key")).withColumn("_start", F.substring("_name", 1, 3)))
+    places = F.array_union(F.array("location_key"), F.coalesce(F.transform(_listed_locations(F.col("aliases_text")), strip_ws), F.array()))
+    listed = (registry.where(F.col("name_key").isNotNull())
+              .select("index", plain("name_key").alias("_listed"), F.explode(places).alias("_place"))
+              .groupBy("_place", "_listed").agg(F.min("index").alias("index"))
+              .withColumns({"_begin": F.substring("_listed", 1, 3), "_length": F.length("_listed"), "_part": F.pmod(F.xxhash64("_listed"), F.lit(VILLAGE_PARTS))}))
+    key, village = ["name_key", "village_key"], F.col("village_key") == F.col("_place")
+    distance = F.levenshtein("_name", "_listed")
+    alike = names.join(listed, village & (F.col("_start") == F.col("_begin"))).groupBy(*key).agg(F.min(distance).alias("_bound"))
+    # Without such a project, turning one name into the other takes no more steps than the longer one has letters.
+    longest = listed.groupBy(F.col("_place").alias("village_key")).agg(F.max("_length").alias("_longest"))
+    bounded = (names.join(alike, key, "left").join(longest, "village_key")
+               .withColumn("_bound", F.coalesce("_bound", F.greatest(F.length("_name"), F.col("_longest"))))
+               .withColumn("_span", F.explode(F.sequence(F.greatest(F.length("_name") - F.col("_bound"), F.lit(0)), F.least(F.length("_name") + F.col("_bound"), F.col("_longest")))))
+               .withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(VILLAGE_PARTS - 1)))))
+    # Distance and id in one number, so that the minimum is taken by a hash aggregate while rows are joined.
+    ranked = distance.cast("decimal(38,0)") * F.lit(ID_RANGE) + F.col("index")
+    best = (bounded.join(listed, village & (F.col("_span") == F.col("_length")) & (F.col("_slice") == F.col("_part")))
+            .groupBy(*key).agg(F.min(ranked.cast("decimal(38,0)")).alias("_best"))
+            .select(*key, (F.col("_best") % F.lit(ID_RANGE)).cast("bigint").alias("index"),
+                    F.floor(F.col("_best") / F.lit(ID_RANGE)).cast("int").alias("distance")))
+    known = registry.select("index", F.col("name_key").alias("suggested_name"))
+    return names.select(*key, "sales").join(best, key, "left").join(known, "index", "left").select(*key, "sales", "index", "suggested_name", "distance")
+
+
 def link_exact(sales: DataFrame, registry: DataFrame, name_col: str = "name_key",
                location_col: str = "village_key") -> DataFrame:
     """Add ``index``, ``project_lat``, ``project_lng`` of the registry row with equal name and location."""

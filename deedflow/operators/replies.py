@@ -33,9 +33,6 @@ PROMPT_TEMPLATE = (
     "Description:\n\"\"\"%s\"\"\""
 )
 
-REPLY_STORE_SCHEMA = ("request_key string, row_seq bigint, attempt int, status string, "
-                      "replied_at timestamp, reply string")
-
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 
@@ -110,7 +107,8 @@ def call_model(requests: DataFrame, client_factory: Callable[[], object], *, par
 
     ``client_factory`` runs on the executor and returns an object with ``generate(prompt) -> str``.
     Only rate-limit errors are retried, up to ``max_attempts``, after ``backoff_seconds * attempt``;
-    any other error is recorded as ``error``.  ``partitions`` caps the concurrent calls.
+    any other error is recorded as ``error``.  The reply of a failed attempt is the error's text,
+    null without one.  ``partitions`` caps the concurrent calls.
     """
     distinct = requests.select("request_key", "prompt").dropDuplicates(["request_key"])
 
@@ -127,7 +125,7 @@ def call_model(requests: DataFrame, client_factory: Callable[[], object], *, par
                     except Exception as exc:
                         limited = _is_rate_limit(str(exc))
                         status = "rate_limited" if limited else "error"
-                        out.append((key, attempt, status, pd.Timestamp.now(tz="UTC").tz_localize(None), str(exc)))
+                        out.append((key, attempt, status, pd.Timestamp.now(tz="UTC").tz_localize(None), str(exc) or None))
                         if not limited:
                             break
                         if attempt < max_attempts and backoff_seconds > 0:

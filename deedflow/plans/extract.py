@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.operators.description import add_area_texts, add_block
+from deedflow.operators.keyed import in_rounds
 from deedflow.operators.replies import (
     call_model, latest_model_replies, parse_model_replies, pending_requests, replies_for_deeds,
 )
@@ -42,27 +43,36 @@ def write_review_table(extracted: DataFrame, path: str) -> None:
     extracted.select(*REVIEW_COLUMNS, "propertydescription").write.mode("overwrite").parquet(path)
 
 
+STORED_REPLIES = ("reply_id bigint, row_seq bigint, attempt int, status string, replied_at timestamp, reply string, "
+                  "round int, generation int")
+
+
 class ReplyStore:
-    """Append-only store of model replies, kept in generations under one folder.
+    """Append-only store of model replies, kept in generations and rounds under one folder.
 
-    Every run appends attempts (with status) to the current generation.  A restart opens a new,
-    empty generation instead of deleting earlier replies; readers see only the newest one.
+    Every append is one round, visible as a whole once it's written; what a stopped job left behind
+    isn't read.  A restart opens a new, empty generation instead of deleting earlier replies;
+    readers see only the newest one.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._generation = self._stored_generation()
+        self._generation, self._round = self._stored_rounds()
         self._fresh = False
 
-    def _stored_generation(self) -> int | None:
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(STORED_REPLIES).parquet(self.path)
+
+    def _stored_rounds(self) -> tuple[int | None, int]:
+        """The newest generation, or ``None`` in an empty store, and the last round."""
         try:
-            row = self.spark.read.parquet(self.path).agg(F.max("generation")).first()
+            row = self._stored().agg(F.max("generation"), F.coalesce(F.max("round"), F.lit(0))).first()
         except Exception as err:
-            if any(m in str(err) for m in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
-                return None
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None, 0
             raise
-        return None if row is None else row[0]
+        return row[0], row[1]
 
     def restart(self) -> None:
         """Open a new generation: later reads ignore every reply stored so far."""
@@ -73,38 +83,42 @@ class ReplyStore:
         """Replies of the current generation, or ``None`` when it holds none."""
         if self._generation is None or self._fresh:
             return None
-        return (self.spark.read.parquet(self.path).where(F.col("generation") == self._generation)
-                .drop("generation"))
+        return self._stored().where(F.col("generation") == self._generation).drop("generation", "round")
+
+    def rounds(self) -> DataFrame:
+        """The ledger: replies of each stored round by status, and when the last of them came."""
+        counts = {status: F.count_if(F.col("status") == status).alias(status) for status in ("ok", "rate_limited", "error")}
+        return self._stored().groupBy("generation", "round").agg(*counts.values(), F.max("replied_at").alias("last_reply_at"))
 
     def append(self, rows: DataFrame) -> None:
+        """Store ``rows`` as the next round."""
         if self._generation is None:
             self._generation = 0
-        (rows.withColumn("generation", F.lit(self._generation)).write.mode("append")
+        self._round += 1
+        (rows.withColumns({"round": F.lit(self._round), "generation": F.lit(self._generation)}).write.mode("append")
          .partitionBy("generation").parquet(self.path))
         self._fresh = False
 
 
-def resume_extraction(requests: DataFrame, store: ReplyStore, client_factory, *, restart: bool = False,
-                      partitions: int = 8, max_attempts: int = 3, backoff_seconds: float = 30.0) -> DataFrame:
+def resume_extraction(requests: DataFrame, store: ReplyStore, client_factory, *, restart: bool = False, partitions: int = 8,
+                      max_attempts: int = 3, backoff_seconds: float = 30.0, round_size: int = 50_000) -> DataFrame:
     """One resumable model run over ``requests`` (from :func:`add_model_requests`).
 
-    Deeds with an ``ok`` reply in the store are skipped; the rest are asked once per distinct
-    request, at most ``max_attempts`` times on rate limits, and every attempt is appended to the
-    store before anything reads it.  With nothing pending no call is made.  ``restart`` opens a
-    new store generation first, so every deed is pending again.  Returns the deeds asked in
-    this run with their earlier attempt counts (stored as a work table, so later reads do not
-    re-evaluate against the grown store).
+    Deeds with an ``ok`` reply in the store are skipped.  The rest are asked in rounds of at most
+    ``round_size`` distinct requests, each once and again on rate limits, up to ``max_attempts``
+    times.  A round's attempts are stored before the next round starts, so a run that is stopped
+    loses one round at most, and the next run asks only for what is left.  With nothing pending no
+    call is made.  ``restart`` opens a new store generation first, so every deed is pending again.
+    Returns the deeds asked in this run with their earlier attempt counts (stored as a work table,
+    so later reads do not re-evaluate against the grown store).
     """
     spark = requests.sparkSession
     if restart:
         store.restart()
-    pending = pending_requests(requests, store.read())
     path = work_path(spark, "pending_requests", unique=True)
-    pending.write.parquet(path)
+    pending_requests(requests, store.read()).write.parquet(path)
     pending = spark.read.parquet(path)
-    if pending.isEmpty():
-        return pending.select("row_seq", "stored_attempts")
-    calls = call_model(pending, client_factory, partitions=partitions, max_attempts=max_attempts,
-                       backoff_seconds=backoff_seconds)
-    store.append(replies_for_deeds(pending, calls))
+    for asked in in_rounds(pending.select("row_seq", "request_key", "prompt"), "request_key", round_size, "request_rounds"):
+        calls = call_model(asked, client_factory, partitions=partitions, max_attempts=max_attempts, backoff_seconds=backoff_seconds)
+        store.append(replies_for_deeds(asked, calls))
     return pending.select("row_seq", "stored_attempts")

@@ -361,6 +361,15 @@ def link_projects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return DeedRun(spark, data_dir).linked.select("row_seq", "index", "project_lat", "project_lng")
 
 
+def suggest_project_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each project name that the registry doesn't list in its village, the most similar one that it does."""
+    run = DeedRun(spark, data_dir)
+    unlinked = run.linked.where(F.coalesce("link_step", F.lit("unregistered")) == "unregistered")
+    return reg.suggest_links(unlinked, _deduped_registry(spark, data_dir)).select(
+        F.col("name_key").alias("project_name"), F.col("village_key").alias("igr_village"), "sales", "index",
+        F.col("suggested_name").alias("name_key"), "distance")
+
+
 def link_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     linked = DeedRun(spark, data_dir).linked
     return linked.groupBy(F.coalesce("link_step", F.lit("unlinked")).alias("step")).agg(F.count(F.lit(1)).alias("deeds"))

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedflow.functions.areas import AREA_COLUMNS
 from deedflow.functions.text import first_integer, normalise_key
 from deedflow.operators import geocode as geo
 from deedflow.operators.assemble import add_buyer_location, derive_period, publish, transaction_order, union_categories
@@ -26,9 +27,14 @@ from deedflow.operators.sales import (
 )
 from deedflow.plans.extract import extract_attributes
 from deedflow.plans.prepare import prepare_deeds
-from deedflow.schemas import TABLES
+from deedflow.schemas import DEEDS, TABLES
 from deedflow.session import work_path
-from deedflow.sources.tables import read_table
+from deedflow.sources.tables import read_table, require_columns
+
+
+# What later stages read from a stored stage table, besides what only stage three needs.
+STAGE_COLUMNS = [*DEEDS.fieldNames(), "property_category", "igr_village", "floor_no", "unit_no", "unit_number", "property_type"]
+REVIEW_SHEET_COLUMNS = ["project_name_en", *[f"{c}_sqmt" for c in AREA_COLUMNS], "llm_processed", *[f"review_{f}" for f in REVIEW_FIELDS], "manual_processed"]
 
 
 def reviews_per_deed(corrections: DataFrame, prefix: str = "review_") -> DataFrame:
@@ -39,12 +45,28 @@ def reviews_per_deed(corrections: DataFrame, prefix: str = "review_") -> DataFra
         F.lit(True).alias(prefix + "any"))
 
 
+def reviewed_deeds(extracted: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Extracted deeds with the reviewers' values in ``review_`` columns and ``manual_processed``."""
+    d = extracted.join(reviews_per_deed(corrections), "row_seq", "left")
+    return d.withColumn("manual_processed", F.when(F.col("review_any"), F.lit("Yes")).otherwise(F.lit("No"))).drop("review_any")
+
+
+def review_sheet(sales: DataFrame) -> DataFrame:
+    """Extracted sales with empty columns for the values that reviewers may set; stage three starts from a filled-in copy."""
+    return sales.select("*", *[F.lit(None).cast("string").alias(f"review_{f}") for f in REVIEW_FIELDS], F.lit("No").alias("manual_processed"))
+
+
 class DeedRun:
-    """The input tables of one run and the frames derived from them."""
+    """The input tables of one run and the frames derived from them.
+
+    ``stages`` starts the run from stored stage tables instead of raw deeds: ``prepared`` holds
+    what stage one stored, and ``reviewed`` a :func:`review_sheet`.  Steps before them aren't run,
+    and their inputs aren't read.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, *, registration_mdy: bool = True,
                  execution_mdy: bool = True, max_diff: float = 5.0, tables: dict[str, str] | None = None,
-                 stage_tables: bool = True):
+                 stage_tables: bool = True, stages: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.stage_tables = stage_tables
         self.tables = dict(tables or {})
@@ -52,6 +74,7 @@ class DeedRun:
         self.registration_mdy = registration_mdy
         self.execution_mdy = execution_mdy
         self.max_diff = max_diff
+        self.stages = dict(stages or {})
 
     def table(self, name: str) -> DataFrame:
         """An input table; ``tables`` may point a name at a stored copy (e.g. a growing cache)."""
@@ -73,8 +96,15 @@ class DeedRun:
         return self.spark.read.parquet(path)
 
     # -- stage one and two ---------------------------------------------------------------
+    def _given(self, name: str) -> DataFrame:
+        """A stage table that the run starts from; fails naming the columns it lacks."""
+        require_columns(self.stages[name], STAGE_COLUMNS + (REVIEW_SHEET_COLUMNS if name == "reviewed" else []), f"stage table {name}")
+        return self.stages[name]
+
     @cached_property
     def prepared(self) -> DataFrame:
+        if "prepared" in self.stages:
+            return self._given("prepared")
         return self._stage("prepared", prepare_deeds(
             self.table("deeds"), self.table("deed_types"), self.table("village_directory"),
             self.registration_mdy, self.execution_mdy))
@@ -83,14 +113,18 @@ class DeedRun:
     def extracted(self) -> DataFrame:
         return extract_attributes(self.prepared, self.table("model_replies"))
 
+    @cached_property
+    def reviewed(self) -> DataFrame:
+        if "reviewed" in self.stages:
+            return self._given("reviewed")
+        return reviewed_deeds(self.extracted, self.table("corrections"))
+
     # -- stage three: reshape all categories -----------------------------------------------
     @cached_property
     def reshaped(self) -> DataFrame:
         """Extracted deeds with translation, reviews, net area and floor, for every category."""
-        d = translate_deed_type(self.extracted, self.table("deed_types"))
-        d = d.join(reviews_per_deed(self.table("corrections")), "row_seq", "left")
+        d = translate_deed_type(self.reviewed, self.table("deed_types"))
         d = d.withColumns({
-            "manual_processed": F.when(F.col("review_any"), F.lit("Yes")).otherwise(F.lit("No")),
             "project_name": F.coalesce(F.col("review_project_name"), F.col("project_name_en")),
             "floor_label": F.coalesce(F.col("review_floor_no"), F.col("floor_no")),
             "unit_number": F.when(F.col("review_unit_no").isNotNull(), first_integer(F.col("review_unit_no"))).otherwise(F.col("unit_number")),
@@ -182,12 +216,12 @@ def geocode_and_store(run: DeedRun, client_factory: GeocoderFactory, answers_pat
     """Ask the service for pending addresses, store the statuses and append hits to the cache.
 
     The statuses are written before anything joins them, so the service is asked once per
-    address even if a later stage is recomputed.  Returns the stored statuses.
+    address even if a later stage is recomputed.  They are stored round by round: after a stop,
+    another run with the same ``answers_path`` goes on from there.  Returns the stored statuses.
     """
-    pending = geo.pending_addresses(run.cached_coordinates)
-    answers = geo.geocode(pending, client_factory, partitions)
-    answers.write.mode("overwrite").parquet(answers_path)
-    stored = run.spark.read.parquet(answers_path)
+    path = work_path(run.spark, "pending_addresses", unique=True)
+    geo.pending_addresses(run.cached_coordinates).write.parquet(path)
+    stored = geo.geocode_in_rounds(run.spark.read.parquet(path), client_factory, answers_path, partitions)
     cache = run.spark.read.parquet(cache_path)
     geo.new_cache_rows(cache, stored).write.mode("append").parquet(cache_path)
     return stored
