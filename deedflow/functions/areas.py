@@ -128,9 +128,13 @@ LAND_UNITS: list[tuple[str, float]] = [
 
 
 def first_number(text: Column | str) -> Column:
-    """The first number in a text, with digits of any script and commas between digits left out."""
+    """The text as a number, else the first number in it; a sign counts only at the start.
+
+    Digits may be of any script, and commas between digits are left out.
+    """
     plain = F.regexp_replace(ascii_digits(col(text)), "(?<=[0-9]),(?=[0-9])", "")
-    return F.regexp_substr(plain, F.lit(r"[-+]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)")).try_cast("double")
+    whole = F.when(F.regexp_like(plain, F.lit(r"^\s*[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)[eE][-+]?[0-9]+\s*$")), F.trim(plain).try_cast("double"))
+    return F.coalesce(whole, F.regexp_substr(plain, F.lit(r"(?:^\s*[-+])?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)")).try_cast("double"))
 
 
 def land_area_to_sqm(text: Column | str) -> Column:

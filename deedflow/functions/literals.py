@@ -17,6 +17,7 @@ STRING_MAP = "map<string,string>"
 LIST_OF_STRING_MAPS = "array<map<string,string>>"
 STRING_LIST = "array<string>"
 LIST_OF_NESTED_MAPS = "array<map<string,map<string,string>>>"
+LIST_OF_INVENTORY = "array<map<string,map<string,array<double>>>>"
 
 
 def python_literal_as_json(c: Column | str) -> Column:

@@ -19,7 +19,7 @@ CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 _TITLE_SPLIT = rf"(?<!{CASED})(?={CASED})"
 
 # The decimal digits of every script but ASCII, each mapped to its value.
-_OTHER_DIGITS = "".join(c for c in map(chr, range(0x80, 0x10000)) if c.isdecimal())
+_OTHER_DIGITS = "".join(c for c in map(chr, range(0x80, 0x110000)) if c.isdecimal())
 _ASCII_DIGITS = "".join(str(unicodedata.decimal(c)) for c in _OTHER_DIGITS)
 
 

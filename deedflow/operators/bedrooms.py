@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from deedflow.functions.areas import round2
 from deedflow.functions.literals import (
-    LIST_OF_NESTED_MAPS, LIST_OF_STRING_MAPS, STRING_LIST, STRING_MAP, decode, python_literal_as_json, repair_number,
+    LIST_OF_INVENTORY, LIST_OF_NESTED_MAPS, LIST_OF_STRING_MAPS, STRING_LIST, STRING_MAP, decode, python_literal_as_json, repair_number,
 )
 from deedflow.functions.text import strip_ws
 from deedflow.operators.keyed import first_per_key
@@ -33,23 +33,40 @@ PERCENTILE_LABELS = ["1BHK", "2BHK", "3BHK"]
 UNMAPPED_PERCENTILE_LABEL = "UNDEFINED OTHERS"
 
 
+def listed_units(cell):
+    """The unit labels of a registry's unit-area cell in listing order, each with its areas.
+
+    A label within a list of its own lists no areas, nor does one whose areas are a list of lists.
+    Text that can't be decoded gives null.
+    """
+    def units(entries, with_areas: bool):
+        areas = lambda e: F.array_compact(F.transform(decode(e["value"], STRING_LIST), lambda a: round2(repair_number(a))))
+        return F.transform(F.map_entries(entries), lambda e: F.struct(
+            F.upper(F.regexp_replace(F.trim(e["key"]), " bhk", "bhk")).alias("label"),
+            (F.coalesce(areas(e), F.array()) if with_areas else F.array()).cast("array<double>").alias("areas")))
+
+    def item(text):
+        alone = units(decode(text, STRING_MAP), True)
+        within = F.flatten(F.transform(F.array_compact(decode(text, LIST_OF_STRING_MAPS)), lambda m: units(m, False)))
+        return F.when(text.startswith("["), within).otherwise(alone)
+
+    parts = F.map_values(decode(F.lower(F.regexp_replace(cell, "''", "'")), STRING_MAP))
+    items = F.flatten(F.array_compact(F.transform(parts, lambda part: decode(part, STRING_LIST))))
+    return F.flatten(F.array_compact(F.transform(items, item)))
+
+
+def listed_inventory(cell):
+    """The sold-unit cell as phases, each a list of labels with their areas and counts."""
+    return F.transform_values(decode(python_literal_as_json(cell), STRING_MAP), lambda _, phase: decode(phase, LIST_OF_INVENTORY))
+
+
 def flatten_unit_areas(projects: DataFrame) -> DataFrame:
     """(index, label, label_pos, area) rows from the nested unit-area cells, in listing order."""
-    text = F.lower(F.regexp_replace(F.col("bhk_wise_ca"), "''", "'"))
-    outer = projects.select("index", F.posexplode(decode(text, STRING_MAP)).alias("opos", "okey", "ovalue"))
-    items = outer.select("index", "opos", F.posexplode(decode(F.col("ovalue"), LIST_OF_STRING_MAPS)).alias("ipos", "item"))
-    entries = items.select("index", "opos", "ipos", F.posexplode(F.map_entries("item")).alias("kpos", "entry"))
-    labelled = entries.select(
-        "index",
-        F.struct("opos", "ipos", "kpos").alias("seen"),
-        F.upper(F.regexp_replace(F.trim(F.col("entry.key")), " bhk", "bhk")).alias("label"),
-        F.col("entry.value").alias("areas_text"))
+    labelled = projects.select("index", F.posexplode(listed_units(F.col("bhk_wise_ca"))).alias("seen", "unit")).select("index", "seen", "unit.label", "unit.areas")
     first_seen = labelled.groupBy("index", "label").agg(F.min("seen").alias("seen"))
     positions = first_seen.select(
         "index", "label", (F.dense_rank().over(Window.partitionBy("index").orderBy("seen")) - 1).cast("int").alias("label_pos"))
-    areas = (labelled.select("index", "label", F.explode(decode(F.col("areas_text"), STRING_LIST)).alias("a"))
-             .select("index", "label", round2(repair_number(F.col("a"))).alias("area"))
-             .where(F.col("area").isNotNull() & ~F.isnan("area")))
+    areas = labelled.select("index", "label", F.explode("areas").alias("area")).where(~F.isnan("area"))
     return positions.join(areas.dropDuplicates(["index", "label", "area"]), ["index", "label"]) \
         .select("index", "label", "label_pos", "area")
 

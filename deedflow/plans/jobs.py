@@ -398,12 +398,9 @@ def pending_addresses_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- bedrooms -------------------------------------------------------------------------------
 
 def decode_registry_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from deedflow.functions.literals import STRING_MAP, decode, python_literal_as_json
-    p = _registry(spark, data_dir)
-    return p.select("index",
-                    decode(F.lower(F.regexp_replace("bhk_wise_ca", "''", "'")), STRING_MAP).alias("bhk_wise_ca"),
-                    decode(python_literal_as_json(F.col("carpet_wise_total_sold_units")), STRING_MAP)
-                    .alias("carpet_wise_total_sold_units"))
+    """The nested text of both registry cells as typed lists of units with their areas."""
+    return _registry(spark, data_dir).select("index", bhk.listed_units(F.col("bhk_wise_ca")).alias("bhk_wise_ca"),
+                                             bhk.listed_inventory(F.col("carpet_wise_total_sold_units")).alias("carpet_wise_total_sold_units"))
 
 
 def flatten_unit_areas_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,9 @@ def py_flatten(cell):
         items = py_literal(value) if isinstance(value, str) else value
         if not isinstance(items, list):
             continue
-        for item in items:
+        # Entries within a list of their own name a label but no areas.
+        entries = [(e, not isinstance(i, list)) for i in items for e in (i if isinstance(i, list) else [i])]
+        for item, has_areas in entries:
             if not isinstance(item, dict):
                 continue
             for key, listed in item.items():
@@ -63,7 +65,7 @@ def py_flatten(cell):
                 if label not in areas:
                     order.append(label)
                     areas[label] = []
-                if isinstance(listed, list):
+                if has_areas and isinstance(listed, list):
                     areas[label] += [a for a in (py_area(x) for x in listed) if a is not None]
     return sorted({(lab, order.index(lab), a) for lab in order for a in areas[lab]})
 
@@ -140,3 +142,9 @@ def test_match_matches_python_rules(spark, request, which):
         target = bucket == "Flat" and area is not None and len(cs) > 0
         want = py_match(cs, area) if target else None
         assert got[s] == (target, want), (s, idx, bucket, area)
+
+
+def test_labels_in_a_nested_list_keep_their_place(spark):
+    cell = """{'a': "[[{'shop': [10]}], {'1 bhk': [40, '45..5', 'x']}, {'2 bhk': [[60]]}, {'3 bhk': [90.5]}]"}"""
+    df = spark.createDataFrame([(1, cell), (2, "nan"), (3, None), (4, "{}")], "index bigint, bhk_wise_ca string")
+    assert sorted(map(tuple, bhk.flatten_unit_areas(df).collect())) == [(1, "1BHK", 1, 40.0), (1, "1BHK", 1, 45.5), (1, "3BHK", 3, 90.5)] == sorted((1, *r) for r in py_flatten(cell))
