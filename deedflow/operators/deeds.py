@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deedflow.functions.dates import render_date_cell
 from deedflow.functions.text import title_case
-from deedflow.operators.keyed import first_per_key, lookup
+from deedflow.operators.keyed import drop_repeats, first_per_key, lookup
 from deedflow.schemas import DEED_IDENTITY
 
 CATEGORIES = ("Sale", "Lease", "Other")
@@ -28,10 +28,7 @@ def format_date_cells(deeds: DataFrame, registration_mdy: bool = True, execution
 
 def dedupe_deeds(deeds: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Keep the first row (lowest ``row_seq``) of each group of identical deeds, nulls equal."""
-    keys = list(keys or DEED_IDENTITY)
-    others = [c for c in deeds.columns if c not in keys]
-    out = first_per_key(deeds, keys, "row_seq", keep=others)
-    return out.select(*deeds.columns)
+    return drop_repeats(deeds, keys or DEED_IDENTITY, "row_seq")
 
 
 def duplicate_deed_report(deeds: DataFrame, keys: list[str] | None = None) -> DataFrame:

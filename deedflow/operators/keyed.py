@@ -40,6 +40,28 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: str | Column, *, la
     return df.groupBy(*keys).agg(*[pick(F.col(c), order_col).alias(c) for c in keep])
 
 
+def row_digest(keys: Sequence[str]) -> Column:
+    """SHA-256 of the columns ``keys``; null differs from every value and equals null."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in keys])), 256)
+
+
+def drop_repeats(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """``df`` without the rows that equal an earlier row in ``keys``, nulls equal; ``order`` is unique and never null.
+
+    Repeats are found in a stored table of digests and ``order`` alone.  The rows themselves are
+    neither grouped nor sorted by their texts: they only lose the few repeats in an anti-join,
+    which is a broadcast while these are small.
+    """
+    from deedflow.session import work_path
+    spark = df.sparkSession
+    digests, repeats = work_path(spark, "digests", unique=True), work_path(spark, "repeats", unique=True)
+    df.select(F.unhex(row_digest(keys)).alias("digest"), F.col(order).alias("place")).write.parquet(digests)
+    narrow = spark.read.parquet(digests)
+    first = narrow.groupBy("digest").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    narrow.join(first, "digest").where("place > first").select(F.col("place").alias(order)).write.parquet(repeats)
+    return df.join(spark.read.parquet(repeats), order, "left_anti").select(*df.columns)
+
+
 def lookup(df: DataFrame, dim: DataFrame, on: Sequence[tuple[str, str]], *, null_safe: bool = False) -> DataFrame:
     """Left join ``df`` to a lookup ``dim`` that has one row per key; the row count is unchanged.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deedflow.functions.areas import land_area_to_sqm, round2
 from deedflow.functions.text import strip_ws, title_case
-from deedflow.operators.keyed import first_per_key, lookup
+from deedflow.operators.keyed import drop_repeats, lookup
 from deedflow.schemas import SALE_IDENTITY
 
 # Reviewed fields that a correction may set.
@@ -40,9 +40,7 @@ def merge_reviews(deeds: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def dedupe_sales(sales: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Keep the first sale (lowest ``row_seq``) of each group of identical transactions."""
-    keys = list(keys or SALE_IDENTITY)
-    others = [c for c in sales.columns if c not in keys]
-    return first_per_key(sales, keys, "row_seq", keep=others).select(*sales.columns)
+    return drop_repeats(sales, keys or SALE_IDENTITY, "row_seq")
 
 
 def saleable_factor(city):

@@ -12,20 +12,22 @@ from deedflow.operators.description import add_floor_unit_type
 from deedflow.sources.tables import load_raw_deeds
 
 
-def prepare_deeds(deeds: DataFrame, deed_types: DataFrame, villages: DataFrame,
-                  registration_mdy: bool = True, execution_mdy: bool = True) -> DataFrame:
-    """Validate, title-case, render date cells, dedupe, categorise, add village, floor, unit and type.
+def prepare_rows(deeds: DataFrame, deed_types: DataFrame, villages: DataFrame,
+                 registration_mdy: bool = True, execution_mdy: bool = True) -> DataFrame:
+    """Validate, title-case, render date cells, categorise, add village, floor, unit and type; repeats stay.
 
-    Dedupe is the only shuffle of the deeds; the lookups are broadcast after a size check and
-    the extraction steps are projections.
+    All of this runs in one pass over the deeds: the lookups are small, and the extraction steps are
+    projections.
     """
-    d = load_raw_deeds(deeds)
-    d = title_case_description(d)
+    d = title_case_description(load_raw_deeds(deeds))
     d = format_date_cells(d, registration_mdy, execution_mdy)
-    d = dedupe_deeds(d)
-    d = categorise_deeds(d, deed_types)
-    d = map_villages(d, villages)
-    return add_floor_unit_type(d)
+    return add_floor_unit_type(map_villages(categorise_deeds(d, deed_types), villages))
+
+
+def prepare_deeds(deeds: DataFrame, deed_types: DataFrame, villages: DataFrame,
+                  registration_mdy: bool = True, execution_mdy: bool = True) -> DataFrame:
+    """:func:`prepare_rows` without repeated deeds."""
+    return dedupe_deeds(prepare_rows(deeds, deed_types, villages, registration_mdy, execution_mdy))
 
 
 def prepare_report(raw: DataFrame, prepared: DataFrame) -> DataFrame:

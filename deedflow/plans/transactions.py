@@ -20,13 +20,13 @@ from deedflow.operators import geocode as geo
 from deedflow.operators.assemble import add_buyer_location, derive_period, publish, transaction_order, union_categories
 from deedflow.operators.bedrooms import assign_bedroom_class
 from deedflow.operators.description import unit_label
-from deedflow.operators.deeds import add_village_coordinates, map_office_code, translate_deed_type
+from deedflow.operators.deeds import add_village_coordinates, dedupe_deeds, map_office_code, translate_deed_type
 from deedflow.operators.registry import link_projects
 from deedflow.operators.sales import (
     REVIEW_FIELDS, bucket_property_type, dedupe_sales, infer_floor, map_floor_words, net_carpet_area, sale_defaults,
 )
 from deedflow.plans.extract import extract_attributes
-from deedflow.plans.prepare import prepare_deeds
+from deedflow.plans.prepare import prepare_rows
 from deedflow.schemas import DEEDS, TABLES
 from deedflow.session import work_path
 from deedflow.sources.tables import read_table, require_columns
@@ -105,9 +105,10 @@ class DeedRun:
     def prepared(self) -> DataFrame:
         if "prepared" in self.stages:
             return self._given("prepared")
-        return self._stage("prepared", prepare_deeds(
+        # Repeats are dropped from the stored rows, so the text rules run once.
+        return dedupe_deeds(self._stage("prepared", prepare_rows(
             self.table("deeds"), self.table("deed_types"), self.table("village_directory"),
-            self.registration_mdy, self.execution_mdy))
+            self.registration_mdy, self.execution_mdy)))
 
     @cached_property
     def extracted(self) -> DataFrame:

@@ -28,19 +28,13 @@ from pyspark.sql import functions as F
 
 from deedflow.operators.deeds import CATEGORIES, categorise_deeds, format_date_cells, map_villages, title_case_description
 from deedflow.operators.description import add_floor_unit_type
-from deedflow.operators.keyed import first_per_key
+from deedflow.operators.keyed import first_per_key, row_digest
 from deedflow.schemas import DEED_IDENTITY, TABLES
 from deedflow.sources.tables import load_raw_deeds
 
 STREAM_COLUMNS = ["row_seq", "property_category", "igr_village", "floor_no", "unit_no", "property_type"]
 
 
-def identity_hash(keys: list[str] | None = None):
-    """SHA-256 of a deed's identity columns; nulls are distinct from every value and equal to nulls."""
-    keys = list(keys or DEED_IDENTITY)
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in keys])), 256)
-
-
 def _paths(out_dir: str) -> dict[str, str]:
     return {name: os.path.join(out_dir, name) for name in ("prepared", "keys", "superseded")}
 
@@ -58,7 +52,7 @@ def prepare_batch(batch: DataFrame, batch_id: int, deed_types: DataFrame, villag
     """Dedupe one micro-batch against earlier batches, prepare the kept rows and store them."""
     spark = batch.sparkSession
     paths = _paths(out_dir)
-    rows = first_per_key(batch.withColumn("_identity", identity_hash()), ["_identity"], "row_seq")
+    rows = first_per_key(batch.withColumn("_identity", row_digest(DEED_IDENTITY)), ["_identity"], "row_seq")
     ids = rows.select("_identity", F.col("row_seq").alias("_new_seq"))
     store = _read_or_empty(spark, paths["keys"], "_identity string, row_seq bigint, batch_id bigint")
     earlier = (store.where(F.col("batch_id") < batch_id)

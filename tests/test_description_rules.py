@@ -16,23 +16,6 @@ from deedflow.operators import description as desc
 from deedflow.operators.deeds import title_case_description
 from deedflow.sources.tables import read_table
 
-FLOOR_WORDS = ["मजल्यावर", "मजला", "मजल्या", "माळा", "माला", "फ्लोअर", "मजाल्या", "मजलया"]
-
-
-def py_floor_phrase(text):
-    if text is None:
-        return None
-    t = re.sub(r"\s+", " ", re.sub("['\"]", "", text))
-    m = re.search(".{15}(" + "|".join(FLOOR_WORDS) + ")", t)
-    if not m:
-        return None
-    phrase = m.group(0)
-    if "माळा" in phrase:
-        m2 = re.search("माळा.{15}", t)
-        return m2.group(0) if m2 else None
-    return phrase
-
-
 UNIT_WORDS = ["सदनिका ", "अपार्टमेंट ", "अपार्टमेन्ट ", "फ्लॅट", "दुकाम", "ऑॅफीस", "ऑफीस", "ऑफिस", "युनिट ", "शॉप",
               "प्रिमायसेस", "दुकान", "रूम", "रुम"]
 
@@ -87,9 +70,26 @@ def test_title_case_matches_python(described):
         assert _none(got) == (None if _none(orig) is None else orig.title())
 
 
-def test_floor_phrase(described):
-    for text, phrase in zip(described["propertydescription"], described["floor_phrase"]):
-        assert _none(phrase) == py_floor_phrase(_none(text))
+# Descriptions made up for the test, with the phrase cut out of each.
+FLOOR_PHRASES = [
+    ("abcdefghijklmnopqrst मजला, xyz", "ghijklmnopqrst मजला"),
+    ("too short मजला", None),
+    ("मजला 0123456789 मजला b", "जला 0123456789 मजला"),
+    ("0123456789 01234 फ्लोअर 5", "23456789 01234 फ्लोअर"),
+    ("0123456789 'ab'\u00a0 \n\"cd\" मजल्यावर", "23456789 ab cd मजल्यावर"),
+    ("0123456789012345 माळा नं: 12, इमारतीचे", "माळा नं: 12, इमारती"),
+    ("0123456789012345 माळा नं: 1", None),
+    ("माळा क्र 7, abcdefgh 0123 माळा x", "माळा क्र 7, abcdefg"),
+    ("no such word in this text at all", None),
+    ("", None),
+    (None, None),
+]
+
+
+def test_floor_phrase(spark):
+    rows = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(FLOOR_PHRASES)], "i int, text string")
+    got = {r[0]: r[1] for r in rows.select("i", desc.floor_phrase(F.col("text"))).collect()}
+    assert [got[i] for i in range(len(FLOOR_PHRASES))] == [phrase for _, phrase in FLOOR_PHRASES]
 
 
 # Phrases made up for the test, one or two for each rule, with the label they stand for.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import types as T
 
+from deedflow.operators.keyed import drop_repeats
 from deedflow.plans.transactions import DeedRun, review_sheet, reviewed_deeds
 from deedflow.sources.csv_deeds import read_csv_table, write_csv_table
 from deedflow.sources.tables import MissingColumnsError
@@ -41,3 +42,13 @@ def test_missing_columns_are_named(spark, odd):
         DeedRun(spark, odd, stages={"prepared": few}).prepared
     with pytest.raises(MissingColumnsError, match="review_location"):
         DeedRun(spark, odd, stages={"reviewed": few}).reviewed
+
+
+def test_repeats_are_found_without_sorting_texts(spark):
+    rows = [(3, "a", None), (1, "a", None), (2, None, "a"), (4, "a", ""), (5, None, "a"), (6, None, None), (7, None, None)]
+    df = spark.createDataFrame(rows, "row_seq bigint, text string, other string")
+    kept = drop_repeats(df, ["text", "other"], "row_seq")
+    assert sorted(r["row_seq"] for r in kept.collect()) == [1, 2, 4, 6]
+    plan = kept._jdf.queryExecution().sparkPlan().toString()
+    assert "Sort" not in plan and "Aggregate" not in plan
+    assert drop_repeats(df.where("false"), ["text"], "row_seq").collect() == []
