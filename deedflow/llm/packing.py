@@ -10,6 +10,7 @@ open, so that a task leaves at most one window with room.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -28,6 +29,9 @@ CACHED_WORDS = 250_000
 # The split pattern that belongs to the byte-level BPE vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space as the split pattern knows it, which leaves out the four separators below the space.
+_LONG_GAP = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
 
 class Encoder(dict):
     """Texts to token ids as little-endian 32-bit bytes; a dictionary of words seen before.
@@ -38,7 +42,9 @@ class Encoder(dict):
 
     def __init__(self, ranks: bytes) -> None:
         pairs = (line.split() for line in ranks.splitlines() if line)
-        self.bpe = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
+        known = {base64.b64decode(a): int(b) for a, b in pairs}
+        self.bpe = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=known, special_tokens={})
+        self.unsplit = tiktoken.Encoding("gaps", pat_str="(?s:.+)", mergeable_ranks=known, special_tokens={})
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
@@ -47,7 +53,13 @@ class Encoder(dict):
         return ids
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.bpe.encode_ordinary(text), dtype="<u4").tobytes()
+        """The ids of a text; very long gaps, which the split pattern can't search, are one piece without their last character."""
+        ids, at = [], 0
+        for gap in _LONG_GAP.finditer(text):
+            end = gap.end() - (gap.end() < len(text))
+            ids += self.bpe.encode_ordinary(text[at : gap.start()]) + self.unsplit.encode_ordinary(text[gap.start() : end])
+            at = end
+        return np.array(ids + self.bpe.encode_ordinary(text[at:]), dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         if "  " in text or " \u00a0 " in text:
