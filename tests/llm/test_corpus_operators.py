@@ -169,7 +169,7 @@ def test_main_text_without_template(spark):
     table = spark.createDataFrame([*pages, (9, None, None, "x"), (10, "http://b.example/", "<p>One<p>Two <b>2</b>", "x")], "page_id long, url string, html string, text string")
     texts = {r.page_id: r.text for r in wrappers.extract_main_text(table).collect()}
     assert texts[0] == "Title 0\n\nFirst & 0\n\nSecond 0" and texts[9] == "" and texts[10] == "One\n\nTwo 2"
-    assert "(p #text /p)+" in wrappers.infer_wrapper([p[2] for p in pages[1:]])[0]
+    assert "(p #text /p)+" in wrappers.infer_wrapper([p[2] for p in pages[1:]]).expression
 
 
 def test_vector_links_match_brute_force(spark):
