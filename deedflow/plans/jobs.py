@@ -28,6 +28,7 @@ from deedflow.operators.sales import (
     merge_reviews as reviews, net_carpet_area as net_area, review_queue, reviewer_workload, sale_defaults,
 )
 from deedflow.operators.valuation import comparable_sales, resale_history
+from deedflow.plans import reports as rp
 from deedflow.plans.extract import write_review_table
 from deedflow.plans.prepare import category_counts as counts_by_category
 from deedflow.plans.prepare import prepare_report, write_by_category
@@ -258,18 +259,7 @@ def dedupe_sales_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_floor_from_unit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Floor of each deduplicated sale: its mapped floor label, else inferred from the unit number."""
-    run = DeedRun(spark, data_dir)
-    s = map_floor_words(run.sales_deduped.drop("floor_mapped"), run.table("floor_words"), label_col="floor_no",
-                        out_col="_plain_floor")
-    return s.select("row_seq", infer_floor(F.col("_plain_floor"), F.col("unit_number")).alias("floor_no"))
-
-
-def units_without_floor_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = DeedRun(spark, data_dir)
-    s = map_floor_words(run.sales_deduped.drop("floor_mapped"), run.table("floor_words"), label_col="floor_no",
-                        out_col="_plain_floor")
-    s = s.withColumn("_f", infer_floor(F.col("_plain_floor"), F.col("unit_number")))
-    return s.where(F.col("_f").isNull()).agg(F.count_distinct("unit_number").alias("units_without_floor"))
+    return _with_described_floor(DeedRun(spark, data_dir)).select("row_seq", "floor_no")
 
 
 def audit_area_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -472,11 +462,12 @@ def _transactions_without_service(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def union_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _transactions_without_service(spark, data_dir).select("row_seq", "property_category")
+    return DeedRun(spark, data_dir).order_keys().select("row_seq", "property_category")
 
 
 def order_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_positions(_transactions_without_service(spark, data_dir))
+    """Every published row's place, from a narrow table of what decides it."""
+    return order_positions(DeedRun(spark, data_dir).order_keys())
 
 
 def build_transactions_cache_only_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -485,36 +476,11 @@ def build_transactions_cache_only_job(spark: SparkSession, data_dir: str) -> Dat
 
 
 def audit_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run's row counts at each cleaning and matching step, one row per metric."""
-    run = DeedRun(spark, data_dir)
-    raw = run.table("deeds")
-    loaded = load_raw_deeds(raw)
-    bed = run.with_bedrooms(run.linked)
-    registry_keyed = reg.normalise_link_keys(reg.filter_registry(run.table("projects")))
-    s = map_floor_words(run.sales_deduped.drop("floor_mapped"), run.table("floor_words"), label_col="floor_no",
-                        out_col="_plain_floor")
-    s = s.withColumn("_f", infer_floor(F.col("_plain_floor"), F.col("unit_number")))
-
-    def metric(name: str, df: DataFrame, agg) -> DataFrame:
-        return df.agg(agg.cast("bigint").alias("value")).select(F.lit(name).alias("metric"), "value")
-
-    parts = [
-        metric("raw_rows", raw, F.count(F.lit(1))),
-        metric("prepared_rows", loaded, F.count(F.lit(1))),
-        metric("deduped_rows", run.prepared, F.count(F.lit(1))),
-        metric("sales_before_dedupe", run.reshaped.where(F.col("property_category") == "Sale"), F.count(F.lit(1))),
-        metric("sales_after_dedupe", run.sales_deduped, F.count(F.lit(1))),
-        metric("registry_duplicates", registry_keyed, F.count(F.lit(1)) - F.count_distinct(
-            F.struct(F.coalesce("name_key", F.lit("\u0000")), F.coalesce("location_key", F.lit("\u0000"))))),
-        metric("units_without_floor", s.where(F.col("_f").isNull()), F.count_distinct("unit_number")),
-        metric("bhk_targets", bed, F.count_if("bhk_target")),
-        metric("area_tables", bed, F.count_distinct(F.when(F.col("bhk_target"), F.col("index")))),
-        metric("bhk_matched", bed, F.count_if(F.col("bhk_matched").isNotNull())),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The run's row counts at each cleaning and matching step, one row per metric: part of :func:`step_report_job`."""
+    names = {"deeds_before": "prepared_rows", "deeds_after": "deduped_rows", "sales_before": "sales_before_dedupe", "sales_after": "sales_after_dedupe",
+             **{name: name for name in ("raw_rows", "registry_duplicates", "units_without_floor", "bhk_targets", "area_tables", "bhk_matched")}}
+    counts = rp.union_reports(*_step_reports(DeedRun(spark, data_dir), rp.DEED_STEPS))
+    return counts.where(F.col("metric").isin(*names)).replace(names, subset="metric")
 
 
 # ---- reports over the whole run -------------------------------------------------------------
@@ -602,20 +568,31 @@ def step_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     registry duplicates removed, deeds linked by each step, dates that did not parse, units
     whose floor stayed unknown, and bedroom targets, area tables and matches.
     """
-    from deedflow.plans import reports as rp
-    run = DeedRun(spark, data_dir)
-    loaded = load_raw_deeds(run.table("deeds"))
-    normalised = reg.normalise_link_keys(reg.filter_registry(run.table("projects")))
-    deduped_registry = reg.dedupe_registry(normalised)
-    sales = run.sales
-    return rp.union_reports(
-        rp.load_counts(run.table("deeds")),
-        rp.dedupe_counts(loaded, run.prepared, "deeds"),
-        rp.category_counts(run.prepared),
-        rp.dedupe_counts(run.reshaped.where(F.col("property_category") == "Sale"), run.sales_deduped, "sales"),
-        rp.registry_duplicates(normalised, deduped_registry),
-        rp.link_step_counts(run.linked),
-        rp.unparsed_dates(period(dd.format_date_cells(run.table("deeds")))),
-        rp.units_without_floor(sales),
-        rp.bedroom_counts(run.with_bedrooms(run.linked)),
-    )
+    return rp.union_reports(*_step_reports(DeedRun(spark, data_dir), rp.ALL_STEPS))
+
+
+def _step_reports(run: DeedRun, steps: tuple[str, ...]) -> list[DataFrame]:
+    """The reports of ``steps``; only what they count is computed."""
+    raw = run.table("deeds")
+
+    def registry() -> DataFrame:
+        return reg.normalise_link_keys(reg.filter_registry(run.table("projects")))
+
+    reports = {
+        "load": lambda: rp.load_counts(raw),
+        "deeds": lambda: rp.dedupe_counts(load_raw_deeds(raw), run.prepared, "deeds"),
+        "categories": lambda: rp.category_counts(run.prepared),
+        "sales": lambda: rp.dedupe_counts(run.reshaped.where(F.col("property_category") == "Sale"), run.sales_deduped, "sales"),
+        "registry": lambda: rp.registry_duplicates(registry(), reg.dedupe_registry(registry())),
+        "links": lambda: rp.link_step_counts(run.linked),
+        "dates": lambda: rp.unparsed_dates(period(dd.format_date_cells(raw))),
+        "floors": lambda: rp.units_without_floor(_with_described_floor(run)),
+        "bedrooms": lambda: rp.bedroom_counts(run.with_bedrooms(run.linked)),
+    }
+    return [reports[step]() for step in steps]
+
+
+def _with_described_floor(run: DeedRun) -> DataFrame:
+    """Distinct sales with the floor that their description or unit number gives, whatever reviewers set."""
+    s = map_floor_words(run.sales_deduped.drop("floor_mapped"), run.table("floor_words"), label_col="floor_no", out_col="_plain_floor")
+    return s.withColumn("floor_no", infer_floor(F.col("_plain_floor"), F.col("unit_number")))

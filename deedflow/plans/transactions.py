@@ -184,6 +184,11 @@ class DeedRun:
         s = self.with_bedrooms(self.geocoded(answers))
         return add_buyer_location(s, self.table("postal_directory"))
 
+    def order_keys(self) -> DataFrame:
+        """Every row of the published table by the columns that decide its place."""
+        keys = ["row_seq", "property_category"]
+        return union_categories(self.linked.select(*keys, "index"), self.reshaped.where(F.col("property_category") != "Sale").select(*keys))
+
     def transactions(self, answers: DataFrame | None = None) -> DataFrame:
         """The 49-column published table, in published order."""
         others = (self.reshaped.where(F.col("property_category") != "Sale")
