@@ -26,6 +26,7 @@ def running_total(rows: DataFrame, group: str, order: Sequence[str], amount: Col
     offsets = (sliced.groupBy(group, "__slice").agg(F.sum("__amount").alias("__sum"))
                .select(group, "__slice", F.coalesce(F.sum("__sum").over(before), F.lit(0)).alias("__offset")))
     within = Window.partitionBy(group, "__slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return (sliced.join(offsets, [group, "__slice"])
+    # Rows of few numbers shuffle so small that they would be broadcast, however many they are.
+    return (sliced.join(offsets.hint("merge"), [group, "__slice"])
             .withColumn(name, F.col("__offset") + F.coalesce(F.sum("__amount").over(within), F.lit(0)))
             .drop("__slice", "__amount", "__offset"))
