@@ -46,6 +46,12 @@ def test_rounds_hold_each_row_once(spark, size):
     assert list(in_rounds(rows.where("false"), "key", size, "rounds")) == []
 
 
+def test_rounds_are_stored_in_few_files(spark):
+    rows = spark.range(0, 400, 1, 8).select((F.col("id") % 20).cast("string").alias("key"), "id")
+    rounds = list(in_rounds(rows, "key", 2, "rounds"))
+    assert len(rounds) == 10 and len(rounds[0].inputFiles()) == 10
+
+
 def test_stopped_run_loses_one_round_and_the_next_asks_for_the_rest(spark, tmp_path):
     path, requests = str(tmp_path / "store"), _requests(spark)
     with pytest.raises(Exception, match="connection lost"):
