@@ -30,6 +30,7 @@ from deedflow.operators.deeds import CATEGORIES, categorise_deeds, format_date_c
 from deedflow.operators.description import add_floor_unit_type
 from deedflow.operators.keyed import first_per_key, row_digest
 from deedflow.schemas import DEED_IDENTITY, TABLES
+from deedflow.session import work_path
 from deedflow.sources.tables import load_raw_deeds
 
 STREAM_COLUMNS = ["row_seq", "property_category", "igr_village", "floor_no", "unit_no", "property_type"]
@@ -49,31 +50,30 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def prepare_batch(batch: DataFrame, batch_id: int, deed_types: DataFrame, villages: DataFrame, out_dir: str) -> None:
-    """Dedupe one micro-batch against earlier batches, prepare the kept rows and store them."""
+    """Prepare one micro-batch, dedupe it against earlier batches and store the kept rows.
+
+    The text rules run once, over the batch's rows; everything after them reads the few columns that are
+    stored from them.
+    """
     spark = batch.sparkSession
-    paths = _paths(out_dir)
-    rows = first_per_key(batch.withColumn("_identity", row_digest(DEED_IDENTITY)), ["_identity"], "row_seq")
-    ids = rows.select("_identity", F.col("row_seq").alias("_new_seq"))
+    paths, path = _paths(out_dir), work_path(spark, "stream_batches", unique=True)
+    (add_floor_unit_type(map_villages(categorise_deeds(batch.withColumn("_identity", row_digest(DEED_IDENTITY)), deed_types), villages))
+     .select("_identity", *STREAM_COLUMNS).write.parquet(path))
+    rows = first_per_key(spark.read.parquet(path), ["_identity"], "row_seq")
     store = _read_or_empty(spark, paths["keys"], "_identity string, row_seq bigint, batch_id bigint")
     earlier = (store.where(F.col("batch_id") < batch_id)
-               .join(ids.select("_identity"), "_identity", "left_semi")
+               .join(rows.select("_identity"), "_identity", "left_semi")
                .groupBy("_identity").agg(F.min("row_seq").alias("_old_seq")))
-    met = ids.join(earlier, "_identity", "left")
-    wins = F.col("_old_seq").isNull() | (F.col("_new_seq") < F.col("_old_seq"))
-    kept = rows.join(met.where(wins).select("_identity"), "_identity", "left_semi")
-
-    prepared = add_floor_unit_type(map_villages(categorise_deeds(kept.drop("_identity"), deed_types), villages))
-    dynamic = {"partitionOverwriteMode": "dynamic"}
-    (prepared.where(F.col("property_category").isin(*CATEGORIES))
-     .select(*STREAM_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").options(**dynamic).partitionBy("property_category", "batch_id")
-     .parquet(paths["prepared"]))
-    (met.where(wins).select("_identity", F.col("_new_seq").alias("row_seq"))
-     .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").options(**dynamic).partitionBy("batch_id").parquet(paths["keys"]))
-    (met.where(F.col("_old_seq").isNotNull() & (F.col("_new_seq") < F.col("_old_seq")))
-     .select(F.col("_old_seq").alias("row_seq")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").options(**dynamic).partitionBy("batch_id").parquet(paths["superseded"]))
+    wins = F.col("_old_seq").isNull() | (F.col("row_seq") < F.col("_old_seq"))
+    kept = rows.join(earlier, "_identity", "left").where(wins).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+
+    def store_rows(df: DataFrame, name: str, *folders: str) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders, "batch_id").parquet(paths[name]))
+
+    store_rows(kept.where(F.col("property_category").isin(*CATEGORIES)).select(*STREAM_COLUMNS, "batch_id"), "prepared", "property_category")
+    store_rows(kept.select("_identity", "row_seq", "batch_id"), "keys")
+    store_rows(kept.where(F.col("_old_seq").isNotNull()).select(F.col("_old_seq").alias("row_seq"), "batch_id"), "superseded")
+    kept.unpersist()
 
 
 def start_prepare_stream(spark: SparkSession, export_dir: str, deed_types: DataFrame, villages: DataFrame,
@@ -88,7 +88,9 @@ def start_prepare_stream(spark: SparkSession, export_dir: str, deed_types: DataF
     """
     raw = (spark.readStream.schema(TABLES["deeds"]).option("maxFilesPerTrigger", files_per_batch)
            .parquet(export_dir))
-    rows = format_date_cells(title_case_description(load_raw_deeds(raw)), registration_mdy, execution_mdy)
+    # A large file may be read by a single task; the text rules then still run on all cores.
+    spread = load_raw_deeds(raw).repartition("row_seq")
+    rows = format_date_cells(title_case_description(spread), registration_mdy, execution_mdy)
     writer = (rows.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda b, i: prepare_batch(b, i, deed_types, villages, out_dir)))
     if available_now:

@@ -60,3 +60,18 @@ def test_replayed_batch_adds_nothing(spark, odd):
     assert rows(read_prepared_stream(spark, out_dir)) == once
     prepare_batch(batch, 1, deed_types, villages, out_dir)
     assert rows(read_prepared_stream(spark, out_dir)) == once
+
+
+def test_each_row_of_a_batch_is_prepared_once(spark, odd):
+    out_dir = os.path.join(tempfile.mkdtemp(prefix="stream-once-"), "out")
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    deeds = read_table(spark, odd, "deeds").where("row_seq <= 300 and propertydescription is not null")
+    deed_types, villages = read_table(spark, odd, "deed_types"), read_table(spark, odd, "village_directory")
+    prepare_batch(deeds.mapInArrow(count, deeds.schema), 0, deed_types, villages, out_dir)
+    assert seen.value == deeds.count() > 0
