@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 from collections import Counter, defaultdict
@@ -9,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from deedflow.llm import exact_dedup, language, likelihood, mixing, near_dedup, neighbours, packing, sharding, toxicity, wrappers
@@ -242,3 +244,14 @@ def test_article_within_a_marked_element(around):
     assert wrappers.main_text(f"<body><div>Paper</div><div {around}>{article}{teaser}</div></body>", None, None).startswith("Title\n\nA first paragraph.")
     assert wrappers.main_text(f"<body><main><h2>News</h2><div {around}>{article}</div>{teaser}</main></body>", None, None) == "News\n\nTitle\n\nA first paragraph."
     assert wrappers.main_text(f"<body>{article}{teaser}</body>", None, None) == "Title\n\nA first paragraph."
+
+
+def test_every_labelled_text_is_learned_from(spark):
+    """Made-up texts: a rare word marks few of very many labelled rows."""
+    n = 24_000
+    rare = F.col("id") % 800 == 0
+    docs = spark.range(n).select(F.col("id").alias("doc_id"), F.when(rare, "plain zorgle").otherwise("plain words").alias("text"))
+    labels = spark.range(n).select(F.col("id").alias("doc_id"), rare.cast("int").alias("toxic"))
+    model = toxicity.train(docs, labels)
+    positive = n // 800
+    assert model.weights["zorgle"] == pytest.approx(math.log((positive + 0.5) / (positive + 1)) - math.log(0.5 / (n - positive + 1)))
