@@ -158,8 +158,8 @@ def test_hand_cases(spark):
     assert got[5]["floor_no"] is None and got[5]["property_type"] is None
 
 
-def test_descriptions_are_searched_in_one_pass(spark, sf001):
-    deeds = read_table(spark, sf001, "deeds").select("row_seq", "propertydescription")
+def test_descriptions_are_searched_in_one_pass(spark):
+    deeds = spark.range(1).select(F.col("id").cast("string").alias("propertydescription"))
     plan = desc.add_floor_unit_type(deeds)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
     assert not re.search(r"regexp\w*\(propertydescription", plan)
