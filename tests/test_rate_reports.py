@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from deedflow.operators.assemble import derive_period
 from deedflow.operators.quantiles import exact_percentile, sortable_key
 from deedflow.plans import jobs
+from deedflow.plans.jobs import rate_summary
 from deedflow.plans.transactions import DeedRun
 
 
@@ -130,3 +131,16 @@ def test_project_rate_bands_match_plain_aggregates(spark, odd):
     for (i, q, _), v in _as_dict(got, groups).items():
         summed[(i, q)] = summed.get((i, q), 0) + v[0]
     assert summed == total
+
+
+def test_rate_summary_runs_its_input_once(spark):
+    runs = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def area(n):
+        runs.add(1)
+        return float(n)
+
+    sales = spark.range(1, 5, numPartitions=1).select(F.lit("a").alias("village"), F.lit(12).alias("consideration_amt"), area("id").alias("net_carpet_area_sqmt"))
+    assert [tuple(r) for r in rate_summary(sales, ["village"]).collect()] == [("a", 4, 4, 5.0)]
+    assert runs.value == 4
