@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from deedflow.operators.description import add_floor_unit_type
 from deedflow.operators.keyed import drop_repeats
-from deedflow.operators.sales import check_cities, map_floor_words
+from deedflow.operators.sales import check_cities, dedupe_sales, map_floor_words
 from deedflow.plans.transactions import DeedRun, review_sheet, reviewed_deeds
 from deedflow.session import work_path
 from deedflow.sources.csv_deeds import read_csv_table, write_csv_table
@@ -86,3 +86,13 @@ def test_a_run_stores_no_deed_texts(spark, odd):
     stored = Path(work_path(spark, "stages").removeprefix("file:"))
     tables = [spark.read.parquet(str(table)) for stage in stored.iterdir() for table in stage.iterdir()]
     assert tables and not any({"propertydescription", "sellerparty", "purchaserparty"} & set(t.columns) for t in tables)
+
+
+def test_deeds_and_sales_are_told_apart_in_one_pass_over_the_texts(spark, odd):
+    folder = Path(work_path(spark, "digests").removeprefix("file:"))
+    before = set(folder.glob("*"))
+    run = DeedRun(spark, odd)
+    got = run.sales_deduped.select("row_seq")
+    assert len(set(folder.glob("*")) - before) == 1
+    want = dedupe_sales(run.reshaped.where("property_category = 'Sale'")).select("row_seq")
+    assert got.count() == want.count() > 0 and got.exceptAll(want).isEmpty()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deedflow.functions.areas import first_number, land_area_to_sqm
-from deedflow.functions.text import first_integer
+from deedflow.functions.text import first_integer, title_case
 from deedflow.operators.replies import parse_model_replies
 
 
@@ -27,6 +27,12 @@ def test_digits_of_any_script(spark):
     assert {r[0] for r in df.select(first_integer("t")).collect()} == {12}
 
 
+def test_title_case_of_plain_words_and_all_other_text(spark):
+    texts = ["aakash VIHAR phase 2", "  two  gaps ", "phase4b", "phase4 B", "o'neil-park", "tower\n", "tower\nb", "12 a", "ABC9", "", " ", "ǆ one", "गंगा tower", "a\u00a0b", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(title_case("t")).collect()] == [t and t.title() for t in texts]
+
+
 def test_only_one_whole_object_is_a_reply(spark):
     replies = ['{"project_name_en": "A , ,B", "Block No": null}', '```json\n{"Block No": "C"}\n```', '{"a": 1} {"x": 1}', '{"a": 1} trailing }', '{"a": 1}, {"x": 1}',
                '[{"a": 1}]', "{}", "", None, '{"a": {"b": [1, 2]}}', "{'a': 1}"]
