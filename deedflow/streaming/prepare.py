@@ -71,8 +71,9 @@ def prepare_batch(batch: DataFrame, batch_id: int, deed_types: DataFrame, villag
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders, "batch_id").parquet(paths[name]))
 
     store_rows(kept.where(F.col("property_category").isin(*CATEGORIES)).select(*STREAM_COLUMNS, "batch_id"), "prepared", "property_category")
-    store_rows(kept.select("_identity", "row_seq", "batch_id"), "keys")
     store_rows(kept.where(F.col("_old_seq").isNotNull()).select(F.col("_old_seq").alias("row_seq"), "batch_id"), "superseded")
+    # Last, as Spark drops persisted rows that were derived from a path once it is written.
+    store_rows(kept.select("_identity", "row_seq", "batch_id"), "keys")
     kept.unpersist()
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from deedflow.plans.prepare import prepare_deeds
 from deedflow.sources.tables import read_table
+from deedflow.streaming import prepare
 from deedflow.streaming.prepare import STREAM_COLUMNS, prepare_batch, read_prepared_stream, start_prepare_stream
 
 from tests.conftest import rows
@@ -75,3 +76,20 @@ def test_each_row_of_a_batch_is_prepared_once(spark, odd):
     deed_types, villages = read_table(spark, odd, "deed_types"), read_table(spark, odd, "village_directory")
     prepare_batch(deeds.mapInArrow(count, deeds.schema), 0, deed_types, villages, out_dir)
     assert seen.value == deeds.count() > 0
+
+
+def test_a_batch_is_compared_with_earlier_ones_once(spark, odd, monkeypatch):
+    out_dir = os.path.join(tempfile.mkdtemp(prefix="stream-compared-"), "out")
+    deeds = read_table(spark, odd, "deeds").where("row_seq <= 600 and propertydescription is not null")
+    deed_types, villages = read_table(spark, odd, "deed_types"), read_table(spark, odd, "village_directory")
+    prepare_batch(deeds.where("row_seq > 300"), 0, deed_types, villages, out_dir)
+    seen, read = spark.sparkContext.accumulator(0), prepare._read_or_empty
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(prepare, "_read_or_empty", lambda *a: read(*a).mapInArrow(count, a[2]))
+    prepare_batch(deeds, 1, deed_types, villages, out_dir)
+    assert seen.value == spark.read.parquet(os.path.join(out_dir, "keys")).where("batch_id = 0").count() > 0
