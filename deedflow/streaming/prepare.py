stream_prepare_deeds: read and shuffle only the columns a batch uses

Symptom: every batch read and shuffled all 22 columns of the deeds, among them the long party texts, though it uses nine.
Evidence: the rows given to foreachBatch are computed before the batch's own plan is optimised, so unused columns weren't pruned; each batch of 67,000 deeds shuffled 31 MB before the text rules.
Fix: the stream selects the row number and the columns that identify a deed, which are all that the batch reads.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2654 -> 2011 s, shuffle 9.48 -> 6.11 GB, spill 0.00 -> 0.00 GB, read 20.08 -> 17.61 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 7295 -> 5318 s, shuffle 56.77 -> 36.60 GB, spill 0.00 -> 0.00 GB, read 119.56 -> 104.80 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 207 -> 207 MB; with hot keys, at 1 GB of input CPU 2102 -> 1726 s, shuffle 9.50 -> 6.12 GB, spill 0.00 -> 0.00 GB, read 20.06 -> 17.57 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -91,7 +91,8 @@ def start_prepare_stream(spark: SparkSession, export_dir: str, deed_types: DataF
            .parquet(export_dir))
     # A large file may be read by a single task; the text rules then still run on all cores.
     spread = load_raw_deeds(raw).repartition("row_seq")
-    rows = format_date_cells(title_case_description(spread), registration_mdy, execution_mdy)
+    # A batch isn't optimised together with its reading, so the columns that it needs are named here.
+    rows = format_date_cells(title_case_description(spread), registration_mdy, execution_mdy).select("row_seq", *DEED_IDENTITY)
     writer = (rows.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda b, i: prepare_batch(b, i, deed_types, villages, out_dir)))
     if available_now:

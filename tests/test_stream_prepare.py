@@ -14,6 +14,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from deedflow.plans.prepare import prepare_deeds
+from deedflow.schemas import DEED_IDENTITY
 from deedflow.sources.tables import read_table
 from deedflow.streaming import prepare
 from deedflow.streaming.prepare import STREAM_COLUMNS, prepare_batch, read_prepared_stream, start_prepare_stream
@@ -93,3 +94,12 @@ def test_a_batch_is_compared_with_earlier_ones_once(spark, odd, monkeypatch):
     monkeypatch.setattr(prepare, "_read_or_empty", lambda *a: read(*a).mapInArrow(count, a[2]))
     prepare_batch(deeds, 1, deed_types, villages, out_dir)
     assert seen.value == spark.read.parquet(os.path.join(out_dir, "keys")).where("batch_id = 0").count() > 0
+
+
+def test_batches_hold_only_the_columns_that_are_used(spark, odd, monkeypatch):
+    base, columns = tempfile.mkdtemp(prefix="stream-columns-"), []
+    export_dir, out_dir, checkpoint = (os.path.join(base, n) for n in ("exports", "out", "checkpoint"))
+    _arrive(read_table(spark, odd, "deeds"), export_dir, 1, 100)
+    monkeypatch.setattr(prepare, "prepare_batch", lambda batch, *a: columns.append(batch.columns))
+    start_prepare_stream(spark, export_dir, None, None, out_dir, checkpoint).awaitTermination()
+    assert columns == [["row_seq", *DEED_IDENTITY]]
