@@ -204,6 +204,19 @@ def test_vector_search_over_several_blocks(spark, monkeypatch):
     test_vector_links_match_brute_force(spark)
 
 
+def test_neighbour_edges_are_found_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    edges = spark.createDataFrame([(1, 2, 0.5), (2, 1, 0.6), (1, 2, 0.5), (3, 1, 0.9)], "node long, other long, near double")
+    found = neighbours._nearest(edges.mapInArrow(count, edges.schema)).collect()
+    assert sorted(map(tuple, found)) == [(1, 2, 0.6), (1, 3, 0.9), (2, 1, 0.6), (3, 1, 0.9)] and seen.value == 4
+
+
 def test_long_unseen_words_get_their_whole_probability(spark):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     table = spark.createDataFrame([(0, "some plain words"), (1, "漢字" * 500), (2, "漢字" * 1000)], "doc_id long, text string")
