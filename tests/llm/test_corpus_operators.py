@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from deedflow.llm import exact_dedup, language, likelihood, mixing, near_dedup, neighbours, packing, sharding, toxicity, wrappers
+from deedflow.llm.components import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string"
 
@@ -217,6 +218,12 @@ def test_neighbour_edges_are_found_once(spark):
     assert sorted(map(tuple, found)) == [(1, 2, 0.6), (1, 3, 0.9), (2, 1, 0.6), (3, 1, 0.9)] and seen.value == 4
 
 
+def test_components_of_repeated_and_empty_links(spark):
+    links = [(5, 4), (4, 5), (4, 3), (3, 2), (2, 2), (9, 8), (8, 9), (7, 7), (None, 1), (6, None)]
+    found = components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
+    assert {tuple(r) for r in found} == {(5, 2), (4, 2), (3, 2), (9, 8)} and len(found) == 4
+
+
 def test_long_unseen_words_get_their_whole_probability(spark):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     table = spark.createDataFrame([(0, "some plain words"), (1, "漢字" * 500), (2, "漢字" * 1000)], "doc_id long, text string")
