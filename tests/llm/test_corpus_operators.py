@@ -162,6 +162,15 @@ def test_disguised_words_are_restored(spark, none):
     assert toxicity.score_toxicity(none, toxicity.train(none, labels)).count() == 0
 
 
+def test_texts_without_a_label_are_left_out_before_the_join(spark):
+    texts = spark.createDataFrame([(1, "a"), (1, "b"), (2, None), (3, ""), (None, "c"), *((i, "d") for i in range(100, 200))], "id long, text string")
+    known = spark.createDataFrame([(1, 0), (2, 1), (2, 1), (3, 0), (7, 1)], "id int, label int")
+    found = toxicity._with_labels(texts, known)
+    assert sorted(map(str, map(tuple, found.collect()))) == ["(0, '')", "(0, 'a')", "(0, 'b')", "(1, None)", "(1, None)"]
+    join, _, below = found._jdf.queryExecution().optimizedPlan().toString().partition("getbit")
+    assert "Join Inner" in join and below
+
+
 def page(title: str, paragraphs: list[str]) -> str:
     body = "".join(f"<p>{p}</p>" for p in paragraphs)
     return f"<html><head><title>x</title></head><body><nav><a href=/>Home</a></nav><div>Daily Paper</div><div id=story><h1>{title}</h1>{body}</div><footer>(c)</footer></body></html>"
